@@ -127,8 +127,8 @@ def ordered_scan(
 ) -> DataFrame:
     """Add the ``outputs`` scans over ``df``, per ``keys`` in ``order``.
 
-    ``order`` is ascending with NULLs first and must start with ``split_by`` (a
-    timestamp) when splitting is wanted.  ``hot`` may name the keys to split, computed
+    ``order`` lists plain column expressions, each sorted ascending with NULLs first;
+    it must start with ``split_by`` (a timestamp) when splitting is wanted.  ``hot`` may name the keys to split, computed
     from a cheaper source than ``df``; by default keys with more than ``threshold`` rows
     of ``df`` are split.  Rows with equal ``order`` values are scanned in an arbitrary
     order, exactly as in a window.

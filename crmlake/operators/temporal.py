@@ -102,7 +102,12 @@ def point_in_time_join(
     stream = v.unionByName(f)
     # Tied version starts: the longest (open or latest-ending) interval comes last, so
     # the version carried forward is the one whose interval is not empty.
-    order = [F.col("_pit_t"), F.col("_pit_is_fact"), F.col("_pit_end").asc_nulls_last()]
+    order = [
+        F.col("_pit_t"),
+        F.col("_pit_is_fact"),
+        F.col("_pit_end").isNull(),
+        F.col("_pit_end"),
+    ]
     hot = hot_fact_keys(keyed, fact_key, threshold)
     scanned = ordered_scan(
         stream,
