@@ -131,4 +131,5 @@ def strict_timestamp(raw: Column | str, what: str) -> Column:
     message = F.concat(
         F.lit(f"unparseable timestamp in {what}: "), F.coalesce(col, F.lit("NULL"))
     )
-    return F.when(parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+    # coalesce evaluates the parse once and raises only when it gave NULL.
+    return F.coalesce(parsed, F.raise_error(message).cast("timestamp_ntz"))

@@ -22,9 +22,8 @@ def _strict(raw: Column | str, type_name: str, what: str) -> Column:
     col = _col(raw)
     value = try_integer(col, type_name)
     message = F.concat(F.lit(f"not a {type_name} in {what}: "), col)
-    return F.when(col.isNull(), F.lit(None).cast(type_name)).when(
-        value.isNull(), F.raise_error(message)
-    ).otherwise(value)
+    # coalesce evaluates the cast once; only non-NULL text that failed it raises.
+    return F.coalesce(value, F.when(col.isNotNull(), F.raise_error(message)).cast(type_name))
 
 
 def strict_long(raw: Column | str, what: str) -> Column:

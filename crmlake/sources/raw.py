@@ -33,9 +33,22 @@ def as_raw(df: DataFrame, table: str) -> DataFrame:
     return df.select([F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[table]])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A small export stored as one Parquet row group is read by a single task, which
+    then parses every timestamp alone.  Such scans are spread round-robin over the
+    default parallelism; scans that already have that many partitions are unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a stored raw table ``<folder>/<table>.parquet``."""
-    return as_raw(spark.read.parquet(f"{folder}/{table}.parquet"), table)
+    return spread(as_raw(spark.read.parquet(f"{folder}/{table}.parquet"), table))
 
 
 def read_csv_export(
