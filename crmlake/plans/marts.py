@@ -166,6 +166,7 @@ def fact_activities(
     *,
     user_match: str = "interval_or_current",
     threshold: int = DEFAULT_HOT_KEY_ROWS,
+    keep_order_columns: bool = False,
 ) -> DataFrame:
     """Activities linked to deal and user versions, with running per-user counts.
 
@@ -246,6 +247,7 @@ def fact_activities(
         F.col("user_total_activity_count").cast("bigint"),
         F.col("user_done_activity_count").cast("bigint"),
         "activity_timestamp",
+        *(["activity_type_label", "user_version_valid_from"] if keep_order_columns else []),
     )
 
 
