@@ -63,8 +63,10 @@ def _merge(
     key: str,
     rebuild,
     buckets: int,
+    schema=None,
 ) -> DataFrame:
-    stored = spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    stored = reader.parquet(path)
     touched_keys = new_rows.select(key).distinct()
     touched_buckets = touched_keys.select(bucket_of(key, buckets).alias(BUCKET)).distinct()
     in_touched = stored.join(F.broadcast(touched_buckets), BUCKET, "left_semi")
@@ -76,7 +78,7 @@ def _merge(
     ).drop(BUCKET)
     rebuilt = rebuild(is_touched, new_rows)
     if not touched_keys.take(1):
-        return read_bucketed(spark, path)
+        return reader.parquet(path).drop(BUCKET)
     _replace_buckets(spark, path, kept.unionByName(rebuilt), key, buckets)
     return read_bucketed(spark, path)
 
@@ -98,7 +100,16 @@ def merge_deal_history(
                    threshold=threshold)
         return out.select(*marts.DEAL_HISTORY_COLUMNS)
 
-    return _merge(spark, path, events, "deal_id", rebuild, buckets)
+    return _merge(spark, path, events, "deal_id", rebuild, buckets, history_schema(spark))
+
+
+def history_schema(spark: SparkSession):
+    """Schema of the stored, bucketed deal history (readable while still empty)."""
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    empty = spark.createDataFrame([], "deal_id string, change_time string, changed_field_key string, new_value string")
+    fields = marts.dim_deal_history(stg_deal_changes(empty)).schema.fields
+    return StructType(list(fields) + [StructField(BUCKET, IntegerType(), True)])
 
 
 def merge_users(
@@ -193,3 +204,43 @@ def add_activities(
         return _recount(old.select(*new.columns).unionByName(new), threshold)
 
     return _merge(spark, path, new_state_rows, "user_id", rebuild, buckets)
+
+
+def merge_logged_deal_changes(
+    spark: SparkSession,
+    path: str,
+    log_path: str,
+    raw_batch: DataFrame,
+    batch_id: int,
+    *,
+    buckets: int = DEFAULT_BUCKETS,
+    threshold: int = DEFAULT_HOT_KEY_ROWS,
+) -> DataFrame:
+    """Idempotent upsert for streams: log the batch, rebuild touched deals from the log.
+
+    The batch's staged events are written to ``log_path`` under its batch id (replaced
+    if the batch is replayed), and each touched deal's versions are rebuilt from all of
+    its logged events, so running the same batch twice leaves the same table.
+    """
+    events = marts.deal_events(stg_deal_changes(raw_batch))
+    (
+        events.withColumns({"batch_id": F.lit(batch_id), BUCKET: bucket_of("deal_id", buckets)})
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET, "batch_id")
+        .parquet(log_path)
+    )
+    log = spark.read.parquet(log_path)
+
+    def rebuild(_old: DataFrame, new: DataFrame) -> DataFrame:
+        touched = new.select("deal_id").distinct()
+        touched_buckets = touched.select(bucket_of("deal_id", buckets).alias(BUCKET)).distinct()
+        logged = log.join(F.broadcast(touched_buckets), BUCKET, "left_semi").join(
+            touched.withColumnRenamed("deal_id", "_k"), F.col("deal_id").eqNullSafe(F.col("_k")), "left_semi"
+        )
+        versions = logged.select(*new.columns)
+        out = scd2(versions, "deal_id", "valid_from", marts.deal_history_order()[1:], "deal_snapshot_sk",
+                   threshold=threshold)
+        return out.select(*marts.DEAL_HISTORY_COLUMNS)
+
+    return _merge(spark, path, events, "deal_id", rebuild, buckets, history_schema(spark))
