@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.operators.graph import connected_components
-from crmlake.plans import history, marts, quality, reports
+from crmlake.plans import history, marts, models, quality, reports
 from crmlake.plans.warehouse import Warehouse
 from crmlake.session import write_table
 
@@ -304,3 +304,26 @@ def report_user_identity_clusters(spark: SparkSession, folder: str) -> DataFrame
     return components.join(sizes, "component").select(
         "user_id", F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+# predictive views ----------------------------------------------------------------
+
+
+def report_stage_win_probability(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder, "stage_win_probability")
+    return models.stage_win_probability(wh.dim_deal_history(), wh.deal_outcomes())
+
+
+def report_deal_win_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder, "deal_win_propensity")
+    return models.deal_win_propensity(wh.dense_deal_history(), wh.deal_outcomes(), wh.stg_activities)
+
+
+def report_deal_close_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder, "deal_close_forecast")
+    return models.deal_close_forecast(wh.deal_outcomes(), LOG_END)
+
+
+def report_activity_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder, "activity_volume_anomalies")
+    return models.activity_volume_anomalies(reports.activity_daily_by_user(wh.stg_activities))
