@@ -85,6 +85,25 @@ def _window_expr(scan: Scan, frame, ordered) -> Column:
     raise ValueError(f"unknown scan kind {scan.kind}")
 
 
+# Smallest plausible size of one row in Catalyst's size estimate, used only to decide
+# whether looking for hot keys can pay off.
+MIN_ROW_BYTES = 8
+
+
+def may_hold_hot_keys(df: DataFrame, threshold: int) -> bool:
+    """False when the optimizer's size estimate rules out any key above ``threshold``.
+
+    This only skips the detection pass for small inputs; a wrong estimate costs speed
+    (the plain window is used), never correctness.
+    """
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        size = int(stats.sizeInBytes().toString())
+    except Exception:
+        return True
+    return size // MIN_ROW_BYTES > threshold
+
+
 def hot_keys(df: DataFrame, keys: list[str], threshold: int) -> DataFrame:
     """Keys with more than ``threshold`` rows (NULL keys included as one key)."""
     return df.groupBy(*keys).count().where(F.col("count") > threshold).drop("count")
@@ -133,7 +152,7 @@ def ordered_scan(
     of ``df`` are split.  Rows with equal ``order`` values are scanned in an arbitrary
     order, exactly as in a window.
     """
-    if split_by is None:
+    if split_by is None or not may_hold_hot_keys(df, threshold):
         return _plain(df, keys, order, outputs)
     if hot is None:
         hot = hot_keys(df, keys, threshold)
