@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving CRM export files (see ``crmlake.streaming.jobs``)."""
