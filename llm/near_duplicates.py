@@ -12,7 +12,7 @@ Texts with the same set form one class, so exact copies cost nothing more.  Betw
    frequent shingles share two in some group.
 3. *Verification.*  Within the classes of an index entry, all are compared with the first and
    the last one instead of each with each.  Entries whose classes are then still in several
-   components compare the smaller components with the rest, so no link is missed.
+   components are compared in blocks, by products of 0/1 matrices, so no link is missed.
 
 Shingles are 48-bit hashes; two different ones of a pair of texts are equal with a chance of
 less than one in a million.
@@ -35,6 +35,7 @@ from llm.words import LOWER, mix, slices, split_words, windows
 SIZE = 5  # words in a shingle
 PERCENT = 75  # least Jaccard index of a link
 FREQUENT = 64  # a shingle that more classes have is frequent
+BLOCK = 500  # classes compared together
 POSTINGS = 1_000_000  # shingles dealt to one bucket, which bounds a task's memory
 
 _LOW = np.uint64((1 << 48) - 1)
@@ -182,20 +183,74 @@ def _linked_classes(docs: DataFrame, classes: DataFrame, folder: str) -> DataFra
     links = write_table(_links(pairs, sets), f"{folder}/links")
     known = connected_components(links, "a", "b")
 
-    # Entries that still hold several components: each but the largest meets all others.
+    # Entries that still hold several components.
     part = entries.select("entry", "class").join(known, F.col("class") == F.col("node"), "left").select(
         "entry", "class", F.coalesce("component", "class").alias("part")
-    ).join(sets.select("class", "n_shingles"), "class")
-    counted = part.groupBy("entry", "part").count().groupBy("entry").agg(F.max_by("part", F.struct("count", "part")).alias("largest"), F.count("*").alias("parts"))
-    open_entries = part.join(counted.where("parts > 1").drop("parts"), "entry")
-    outside = open_entries.where("part != largest").select("entry", F.col("class").alias("a"), F.col("part").alias("part_a"), F.col("n_shingles").alias("n_a"))
-    inside = open_entries.select("entry", F.col("class").alias("b"), "part", "n_shingles")
-    rest = outside.join(inside, "entry").where((F.col("part_a") != F.col("part")) & _sizes_fit("n_a", "n_shingles"))
-    more = _links(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets)
-    more = write_table(more, f"{folder}/more_links")
+    )
+    counted = part.groupBy("entry").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+    unsettled = write_table(part.join(counted.where("low != high"), "entry").select("entry", "class", "part", "n"), f"{folder}/unsettled")
+    more = write_table(_joined_parts(unsettled, sets), f"{folder}/more_links")
     return connected_components(links.unionByName(more), "a", "b") if more.take(1) else known
 
 
+def _joined_parts(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Components (``a``, ``b``) that have a link, found by comparing blocks of classes.
+
+    A class belongs to the block of its largest entry, which is split where it is large.  Two
+    blocks are compared if an entry has classes of both, so every pair that shares an entry is
+    looked at once, and each class is sent once for each other block instead of each pair.
+    """
+    home = unsettled.groupBy("class", "part").agg(F.max(F.struct("n", "entry")).alias("home"))
+    salt = F.pmod(F.xxhash64("class"), 1 + F.floor(F.col("home.n") / BLOCK))
+    members = home.select("class", "part", F.xxhash64("home.entry", salt).alias("block"))
+    present = unsettled.select("entry", "class").join(members, "class").select("entry", "block").distinct()
+    tiles = present.join(present.withColumnRenamed("block", "other"), "entry").where("block <= other").select("block", "other").distinct()
+    full = members.join(sets.select("class", "n_shingles", "shingles"), "class").drop("class")
+    left = tiles.join(full, "block")
+    right = tiles.join(full.withColumnRenamed("block", "other"), "other").select(left.columns)
+    right = right.toDF(*(f"{c}_2" for c in right.columns))
+    return left.groupBy("block", "other").cogroup(right.groupBy("block_2", "other_2")).applyInArrow(_compare, "a bigint, b bigint")
+
+
+def _compare(left: pa.Table, right: pa.Table) -> pa.Table:
+    """The links between two blocks that join different components, as few as do it."""
+    sides = []
+    for table in (left, right.rename_columns(left.column_names)):
+        lists = table.column("shingles").combine_chunks()
+        owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        sides.append((owner, lists.flatten().to_numpy(), table.column("n_shingles").to_numpy(), table.column("part").to_numpy()))
+    (own_a, s_a, n_a, part_a), (own_b, s_b, n_b, part_b) = sides
+    shared = np.intersect1d(s_a, s_b)
+    both = np.zeros((len(n_a), len(n_b)), np.float32)
+    for i in range(0, len(shared), 4096):
+        some = shared[i : i + 4096]
+        tables = []
+        for own, s, n in ((own_a, s_a, len(n_a)), (own_b, s_b, len(n_b))):
+            at = np.minimum(np.searchsorted(some, s), len(some) - 1)
+            hit = some[at] == s
+            table = np.zeros((n, len(some)), np.float32)
+            table[own[hit], at[hit]] = 1
+            tables.append(table)
+        both += tables[0] @ tables[1].T
+    similar = 100 * both >= PERCENT * (n_a[:, None] + n_b - both)
+    row, column = np.nonzero(similar & (part_a[:, None] != part_b))
+    pairs = np.unique(np.stack([part_a[row], part_b[column]], axis=1), axis=0).tolist()
+    root: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := root.get(x, x)) != x:
+            root[x] = root.get(up, up)
+            x = up
+        return x
+
+    joined = []
+    for a, b in pairs:
+        if (x := top(a)) != (y := top(b)):
+            root[x] = y
+            joined.append((a, b))
+    return pa.table({"a": pa.array([a for a, _ in joined], pa.int64()), "b": pa.array([b for _, b in joined], pa.int64())})
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
