@@ -50,10 +50,10 @@ def plan_mix(docs: DataFrame, *, source: str = "source", weights: tuple[float, .
     ``weights`` go to the sources in order of their names by code point, null last, and
     begin again when there are more sources.  ``repeats`` says how often the mix holds the
     row (0: not at all) and ``taken`` is that times its size.  Rows without words take
-    nothing.  Equal rows may be taken a different number of times.
+    nothing.  Columns of ``docs`` with the added names are replaced.  Equal rows may be taken a different number of times.
     """
     spark = docs.sparkSession
-    sized = docs.withColumn("size", word_count())
+    sized = docs.drop("source_size", "target", "repeats", "taken").withColumn("size", word_count())
     # One row per source: a mix has a weight for each, so these are few.
     totals = sorted(
         sized.groupBy(F.col(source).alias("name")).agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect(),
@@ -83,5 +83,8 @@ def plan_mix(docs: DataFrame, *, source: str = "source", weights: tuple[float, .
 
 def mix_sources(docs: DataFrame, **settings) -> DataFrame:
     """The rows of the mix, each as often as it is taken, with the columns of ``docs``."""
-    taken = plan_mix(docs, **settings).where("repeats > 0")
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("repeats")))).select(docs.columns)
+    own = ["doc_id", "text", settings.get("source", "source")]
+    rest = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in own]).alias("_rest")
+    taken = plan_mix(docs.select(*own, rest), **settings).where("repeats > 0")
+    copies = taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("repeats"))))
+    return copies.select(*own, "_rest.*").select(docs.columns)

@@ -21,7 +21,7 @@ from llm.words import LOWER, hash_spans, slices, split_words
 BUCKETS = 1 << 20  # that words and their beginnings are hashed to
 BEGINNINGS = (5, 6, 7, 8)  # bytes
 TERMS = 400  # that the models use
-SAMPLE = 8000  # labelled documents that the models are fitted to, at most
+SAMPLE = 6000  # labelled documents that the models are fitted to, at most
 FOLDS = 3
 LIMIT = 0.5  # a text that is likelier toxic than this is rejected
 
@@ -98,7 +98,7 @@ def fit_chain(text: np.ndarray, bucket: np.ndarray, labels: np.ndarray, categori
     rate = last.mean()
     surprise = np.abs(with_label - rate * count) / np.sqrt(count * rate * (1 - rate) + 1)
     best = np.argsort(-np.where(count >= 3, surprise, 0), kind="stable")[:TERMS]
-    column = np.full(BUCKETS, -1)
+    column = np.full(BUCKETS, -1, np.int16)
     column[best] = np.arange(len(best))
     chain = Chain(categories, column, [])
     x, fold = chain.table(text, bucket, n), np.arange(n) % FOLDS
@@ -147,14 +147,15 @@ def train(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE) -> Chain
     return fit_chain(text, lists.flatten().to_numpy().astype(np.int64), y, categories)
 
 
-def score(docs: DataFrame, chain: Chain | None, *, limit: float = LIMIT) -> DataFrame:
-    """``docs`` with a struct ``toxicity`` (the probability of each category) and ``rejected``.
+def score(docs: DataFrame, chain: Chain | None, *, limit: float = LIMIT, added: tuple[str, str] = ("toxicity", "rejected")) -> DataFrame:
+    """``docs`` with a struct of the probability of each category, and whether it is rejected.
 
-    Null and empty texts have no terms and are never rejected.  Without a chain every
-    probability is 0.
+    ``added`` names both columns; any of ``docs`` with these names is replaced.  Null and empty texts have no terms and are never rejected.
+    Without a chain every probability is 0.
     """
     categories = chain.categories if chain else [*CATEGORY_WORDS, "toxic"]
-    names = docs.columns
+    names = [c for c in docs.columns if c not in added]
+    docs = docs.select(names)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,13 +166,13 @@ def score(docs: DataFrame, chain: Chain | None, *, limit: float = LIMIT) -> Data
                 p[np.diff(split_words(part.column("text")).first) == 0] = 0
                 given = pa.StructArray.from_arrays([pa.array(c) for c in p.T], categories)
                 columns = [part.column(i) for i in range(len(names))] + [given, pa.array(p[:, -1] > limit)]
-                yield pa.RecordBatch.from_arrays(columns, [*names, "toxicity", "rejected"])
+                yield pa.RecordBatch.from_arrays(columns, [*names, *added])
 
     kind = "struct<" + ",".join(f"{c}:double" for c in categories) + ">"
-    schema = docs.withColumns({"toxicity": F.lit(None).cast(kind), "rejected": F.lit(None).cast("boolean")}).schema
+    schema = docs.withColumns({added[0]: F.lit(None).cast(kind), added[1]: F.lit(None).cast("boolean")}).schema
     return docs.mapInArrow(apply, schema)
 
 
 def keep_civil(docs: DataFrame, chain: Chain | None, *, limit: float = LIMIT) -> DataFrame:
     """The rows of ``docs`` that aren't rejected."""
-    return score(docs, chain, limit=limit).where("not rejected").select(docs.columns)
+    return score(docs, chain, limit=limit, added=("_toxicity", "_rejected")).where("not _rejected").select(docs.columns)
