@@ -23,12 +23,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-COMPACT = r"^[0-9]{8}([0-9]{6})?$"
-EPOCH_SECONDS = r"^[0-9]{9,10}$"
-RFC_1123 = r"^[A-Z][a-z]{2}, [0-9]{2} [A-Z][a-z]{2} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} GMT$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+COMPACT = r"^[0-9]{8}([0-9]{6})?\z"
+EPOCH_SECONDS = r"^[0-9]{9,10}\z"
+RFC_1123 = r"^[A-Z][a-z]{2}, [0-9]{2} [A-Z][a-z]{2} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} GMT\z"
 
 # English month abbreviations in calendar order, as written in RFC 1123 dates.
 MONTH_ABBREVIATIONS = "JanFebMarAprMayJunJulAugSepOctNovDec"
@@ -46,7 +46,7 @@ def _assemble(year, month, day, hour=None, minute=None, second=None) -> Column:
         day,
         zero if hour is None else hour,
         zero if minute is None else minute,
-        zero if second is None else second,
+        zero if second is None else F.when(second < 60, second),
     )
 
 
@@ -65,7 +65,7 @@ def parse_timestamp(raw: Column | str) -> Column:
     )
     tail = F.substring(text, -6, 6)
     offset_seconds = F.when(
-        tail.rlike(r"^[+-][0-9]{2}:[0-9]{2}$"),
+        tail.rlike(r"^[+-][0-9]{2}:[0-9]{2}\z"),
         F.when(F.substring(tail, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
         * (_digits(tail, 2, 2) * 3600 + _digits(tail, 5, 2) * 60),
     ).otherwise(F.lit(0))

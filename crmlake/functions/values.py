@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -42,18 +42,19 @@ def text_flag(raw: Column | str, token: str) -> Column:
 
 
 def json_array_elements(raw: Column | str) -> Column:
-    """Raw JSON text of each element of a JSON array.
+    """The elements of a JSON array, each as a variant.
 
-    NULL for anything that is not a well-formed array: empty text, truncated JSON or a
-    bare object.  Elements keep their JSON text, so an object can be read member by
-    member and a non-object element simply has no members.
+    NULL for anything that is not a well-formed array: empty text, truncated JSON, text
+    after the array or a bare object.  An object can be read member by member and any other
+    element simply has no members.
     """
-    return F.from_json(_col(raw), "array<string>", {"mode": "PERMISSIVE"})
+    whole = F.concat(F.lit('{"a":'), _col(raw), F.lit("}"))
+    return F.from_json(whole, "a array<variant>", {"mode": "PERMISSIVE"})["a"]
 
 
 def json_member(element: Column | str, member: str) -> Column:
     """A member of a JSON object as text, escapes decoded; missing or '' gives NULL."""
-    return F.nullif(F.get_json_object(_col(element), f"$.{member}"), F.lit(""))
+    return F.nullif(F.try_variant_get(_col(element), f"$.{member}", "string"), F.lit(""))
 
 
 def surrogate_key(entity_id: Column | str, valid_from: Column | str) -> Column:
@@ -67,6 +68,6 @@ def surrogate_key(entity_id: Column | str, valid_from: Column | str) -> Column:
     text = F.concat(
         F.coalesce(_col(entity_id).cast("string"), F.lit("")),
         F.lit("|"),
-        F.date_format(_col(valid_from), "yyyy-MM-dd HH:mm:ss"),
+        F.substring(_col(valid_from).cast("string"), 1, 19),
     )
     return F.conv(F.concat(F.lit("1"), F.substring(F.md5(text), 1, 15)), 16, 10).cast("bigint")

@@ -22,7 +22,7 @@ from crmlake.operators.running import (
 from crmlake.operators.temporal import scd2
 from crmlake.plans import marts
 from crmlake.plans.staging import stg_deal_changes, stg_users
-from crmlake.session import new_run_dir
+from crmlake.session import new_run_dir, path_exists
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
@@ -41,19 +41,40 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
 
+MERGE_SCHEMA = "merge_id string, copy string, state string"
+
+
+def _note_merge(spark: SparkSession, path: str, copy: str, state: str) -> None:
+    row = [(copy.rsplit("/", 1)[-1], copy, state)]
+    spark.createDataFrame(row, MERGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}_merges")
+
+
+def _overwrite_buckets(spark: SparkSession, path: str, copy: str) -> None:
+    writer = spark.read.parquet(copy).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(BUCKET).parquet(path)
+    _note_merge(spark, path, copy, "done")
+
+
+def finish_interrupted_merge(spark: SparkSession, path: str) -> None:
+    """Complete a merge into ``path`` that stopped while it replaced buckets.
+
+    ``<path>_merges`` notes where the complete new buckets of each merge lie before the
+    first of them is replaced, and when all are.
+    """
+    if path_exists(spark, f"{path}_merges"):
+        notes = spark.read.schema(MERGE_SCHEMA).parquet(f"{path}_merges")
+        for row in notes.groupBy("merge_id", "copy").agg(F.min("state").alias("state")).where("state = 'ready'").collect():
+            _overwrite_buckets(spark, path, row["copy"])
+
+
 def _replace_buckets(spark: SparkSession, path: str, rows: DataFrame, key: str, buckets: int) -> None:
     """Rewrite the buckets of ``rows`` in the table at ``path``; other buckets stay."""
     staged_path = new_run_dir(spark, "bucket_merge")
     rows.withColumn(BUCKET, bucket_of(key, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(
         staged_path
     )
-    staged = spark.read.parquet(staged_path)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    _note_merge(spark, path, staged_path, "ready")
+    _overwrite_buckets(spark, path, staged_path)
 
 
 def _merge(
@@ -65,6 +86,7 @@ def _merge(
     buckets: int,
     schema=None,
 ) -> DataFrame:
+    finish_interrupted_merge(spark, path)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     stored = reader.parquet(path)
     touched_keys = new_rows.select(key).distinct()
@@ -206,6 +228,14 @@ def add_activities(
     return _merge(spark, path, new_state_rows, "user_id", rebuild, buckets)
 
 
+def seed_change_log(spark: SparkSession, path: str, log_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Copy the events of the history stored at ``path`` into a new log, as a batch before all others."""
+    stored = spark.read.schema(history_schema(spark)).parquet(path).drop(BUCKET)
+    events = stored.drop("deal_snapshot_sk", "valid_to", "is_current")
+    rows = events.withColumns({"batch_id": F.lit(-1), BUCKET: bucket_of("deal_id", buckets)})
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET, "batch_id").parquet(log_path)
+
+
 def merge_logged_deal_changes(
     spark: SparkSession,
     path: str,

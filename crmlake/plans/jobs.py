@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.operators.graph import connected_components
-from crmlake.plans import history, marts, models, quality, reports
+from crmlake.plans import history, marts, models, quality, reports, staging
 from crmlake.plans.warehouse import Warehouse
 from crmlake.session import write_table
+from crmlake.sources.raw import as_raw
 
 # End of the change log: the cutoff for "recent" and "stale" questions.
 LOG_END = datetime(2026, 6, 30)
@@ -292,20 +293,35 @@ def report_approx_frequent_deals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_sample_activity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sample_activity_audit(_wh(spark, folder, "sample_activity_audit").stg_activities)
+    sample = reports.sample_activity_audit(spark.read.parquet(f"{folder}/activity.parquet"))
+    return staging.stg_activities(as_raw(sample, "activity"))
 
 
 def report_user_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Users linked through shared (staged) email addresses, one row per user id."""
     wh = _wh(spark, folder, "user_identity_clusters")
-    links = wh.stg_users.select("user_id", "email")
-    components = connected_components(links, "user_id", "email")
+    links = wh.stg_users.select("user_id", "email").distinct()
+    first = links.where("email is not null").groupBy("email").agg(F.min("user_id").alias("first_user"))
+    linked = connected_components(links.join(first, "email"), "user_id", "first_user")
+    components = links.select("user_id").distinct().join(linked, F.col("user_id") == F.col("node"), "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("component")
+    )
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return components.join(sizes, "component").select(
         "user_id", F.col("component").alias("cluster_id"), "cluster_size"
     )
 
 
+def report_won_value(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder, "won_value_report")
+    return reports.won_value_report(wh.deal_outcomes(), reports.latest_deal_values(wh.stg_deal_changes))
+
+
+def report_activity_type_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder, "activity_type_win_rates")
+    return reports.activity_type_win_rates(wh.deal_outcomes(), wh.stg_activities)
+
+
 # predictive views ----------------------------------------------------------------
 
 

@@ -30,18 +30,19 @@ def stage_win_probability(
     """Chance that a deal now in each stage is eventually won.
 
     Deals are modelled as an absorbing Markov chain over stages: observed moves
-    between consecutive stages, a move into the won stage as "won", and the final
-    stage of each lost deal as a move to "lost".  Open deals contribute their moves
-    but no ending.  The absorption probability into "won" is solved from the
+    between consecutive stages, and each closed deal's outcome as a move from its last
+    stage before the won one.  A deal that reached the won stage and was lost later counts
+    as lost.  Open deals contribute their moves but no ending.  The absorption probability into "won" is solved from the
     stage-by-stage transition counts, a matrix no larger than the number of stages.
     """
     steps = _stage_steps(dim_deal_history, threshold).where(F.col("from_stage").isNotNull())
-    moves = steps.select(
-        F.col("from_stage").alias("src"),
-        F.when(F.col("stage_id_event") == won_stage, F.lit("won"))
-        .otherwise(F.col("stage_id_event").cast("string"))
-        .alias("dst"),
-    ).where(F.col("src") != won_stage)
+    won_step = F.col("stage_id_event") == won_stage
+    inner = steps.where(~won_step).select(F.col("from_stage").alias("src"), F.col("stage_id_event").cast("string").alias("dst"))
+    into_won = steps.where(won_step & (F.col("from_stage") != won_stage)).groupBy("deal_id").agg(
+        F.max_by("from_stage", "valid_from").alias("src")
+    )
+    ended = into_won.join(outcomes.where(F.col("outcome").isin("won", "lost")), "deal_id").select("src", F.col("outcome").alias("dst"))
+    moves = inner.where(F.col("src") != won_stage).unionByName(ended)
     endings = outcomes.where(
         (F.col("outcome") == "lost") & F.col("stage_id").isNotNull() & (F.col("stage_id") != won_stage)
     ).select(F.col("stage_id").alias("src"), F.lit("lost").alias("dst"))
@@ -73,12 +74,19 @@ def stage_win_probability(
 
 
 def _deal_features(dense: DataFrame, outcomes: DataFrame, stg_activities: DataFrame) -> DataFrame:
-    per_deal_history = dense.where(F.col("deal_id").isNotNull()).groupBy("deal_id").agg(
+    """What was known of each deal before it closed; for open deals, what is known now."""
+    closing = outcomes.select(F.col("deal_id").alias("_deal"), "closed_at")
+
+    def before_closing(rows: DataFrame, time: str) -> DataFrame:
+        joined = rows.join(closing, F.col("deal_id") == F.col("_deal"))
+        return joined.where(F.col("closed_at").isNull() | (F.col(time) < F.col("closed_at")))
+
+    per_deal_history = before_closing(dense, "valid_from").groupBy("deal_id").agg(
         F.count(F.lit(1)).alias("changes"),
         F.max("stage_id").alias("max_stage"),
         F.countDistinct("stage_id").alias("stages_seen"),
     )
-    per_deal_acts = stg_activities.where(F.col("deal_id").isNotNull()).groupBy("deal_id").agg(
+    per_deal_acts = before_closing(stg_activities, "activity_timestamp").groupBy("deal_id").agg(
         F.count(F.lit(1)).alias("activities"), F.avg("is_done").alias("done_share")
     )
     closed = outcomes.where(F.col("outcome").isin("won", "lost"))
@@ -141,30 +149,28 @@ def _prob_won(probability) -> F.Column:
     return F.slice(vector_to_array(probability), 2, 1)
 
 
-def deal_close_forecast(outcomes: DataFrame, cutoff: datetime, min_peers: int = 5) -> DataFrame:
-    """Forecast each open deal's close date from how long similar closed deals took.
+def deal_close_forecast(outcomes: DataFrame, cutoff: datetime, points: int = 1000) -> DataFrame:
+    """Forecast each open deal's close date from closed deals that lasted at least as long.
 
-    Similar deals are closed deals of the same current owner when there are at least
-    ``min_peers`` of them, otherwise all closed deals.  The forecast is creation time
-    plus the peers' median days to close, and never earlier than ``cutoff``.
+    The expected duration is the median over closed deals that took longer than the open
+    deal's age at ``cutoff``, read from ``points`` quantiles of all durations.  A deal older than
+    all of them, or without a creation time, has no forecast.
     """
     closed = outcomes.where(F.col("outcome").isin("won", "lost") & F.col("days_to_close").isNotNull())
-    by_owner = closed.groupBy("owner_id").agg(
-        F.percentile_approx("days_to_close", 0.5).alias("owner_median"), F.count(F.lit(1)).alias("peers")
-    )
-    overall = closed.agg(F.percentile_approx("days_to_close", 0.5).alias("all_median")).first()[0]
-    open_deals = outcomes.where(F.col("outcome") == "open").join(by_owner, "owner_id", "left")
-    use_owner = F.coalesce(F.col("peers"), F.lit(0)) >= min_peers
-    days = F.when(use_owner, F.col("owner_median")).otherwise(F.lit(overall))
-    floor = F.lit(cutoff.strftime("%Y-%m-%d")).cast("date")
-    return open_deals.select(
+    shares = [i / points for i in range(points + 1)]
+    spread = closed.agg(F.percentile_approx("days_to_close", shares, 100 * points).alias("q"))
+    end = F.lit(cutoff.strftime("%Y-%m-%d")).cast("date")
+    open_deals = outcomes.where(F.col("outcome") == "open").withColumn("age_days", F.datediff(end, F.to_date("created_at")))
+    longer = F.filter("q", lambda d: d > F.col("age_days"))
+    days = F.when(F.size(longer) > 0, F.element_at(longer, F.floor((F.size(longer) + 1) / 2).cast("int")))
+    return open_deals.crossJoin(F.broadcast(spread)).select(  # one row
         "deal_id",
         "owner_id",
         "stage_id",
         "created_at",
+        "age_days",
         days.cast("bigint").alias("expected_days_to_close"),
-        F.greatest(F.date_add(F.to_date("created_at"), days.cast("int")), floor).alias("forecast_close_date"),
-        F.when(use_owner, F.lit("owner")).otherwise(F.lit("all")).alias("basis"),
+        F.date_add(F.to_date("created_at"), days.cast("int")).alias("forecast_close_date"),
     )
 
 
@@ -173,7 +179,8 @@ def activity_volume_anomalies(daily: DataFrame, z_limit: float = 3.5, min_activi
 
     The usual volume is the user's median over days with activity and the spread its
     median absolute deviation (both approximate, per user, by partial aggregation);
-    a day is flagged when its robust z-score exceeds ``z_limit``.
+    a day is flagged when its robust z-score exceeds ``z_limit`` either way, unless both the
+    day and the usual volume are below ``min_activities``.
     """
     med = daily.groupBy("user_id").agg(F.percentile_approx("activities", 0.5).alias("typical"))
     dev = daily.join(
@@ -191,4 +198,4 @@ def activity_volume_anomalies(daily: DataFrame, z_limit: float = 3.5, min_activi
             "robust_z"
         ),
     )
-    return scored.where((F.abs("robust_z") > z_limit) & (F.col("activities") >= min_activities))
+    return scored.where((F.abs("robust_z") > z_limit) & (F.greatest("activities", "typical") >= min_activities))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from crmlake.plans import marts, quality
 from crmlake.plans.warehouse import Warehouse
-from crmlake.session import write_table
+from crmlake.session import path_exists, write_table
 from crmlake.sources.raw import EXPORTS, append_raw, read_csv_export, write_raw
 
 STAGING_TABLES = [
@@ -46,16 +46,14 @@ MART_TABLES = [
 REPORT_SCHEMA = "layer string, table_name string, status string, row_count bigint"
 
 
-def land_raw_exports(
-    spark: SparkSession, export_dir: str, raw_root: str, *, multiline: bool = False
-) -> DataFrame:
+def land_raw_exports(spark: SparkSession, export_dir: str, raw_root: str) -> DataFrame:
     """Load ``<export_dir>/<export>.csv`` for all six exports into ``raw_root``.
 
     Each raw table is replaced, so loading the same files twice leaves the same
     tables.  A missing export fails before any table is replaced.  Returns one row per
     export with the number of data rows landed.
     """
-    frames = {t: read_csv_export(spark, f"{export_dir}/{t}.csv", t, multiline) for t in EXPORTS}
+    frames = {t: read_csv_export(spark, f"{export_dir}/{t}.csv", t) for t in EXPORTS}
     counts = []
     for table, df in frames.items():
         write_raw(df, f"{raw_root}/{table}", table)
@@ -75,10 +73,9 @@ def new_run_id() -> str:
 
 def current_run(spark: SparkSession, root: str) -> str | None:
     """The newest committed run id below ``root``, or None before the first commit."""
-    try:
-        commits = spark.read.option("basePath", f"{root}/commits").parquet(f"{root}/commits")
-    except Exception:
+    if not path_exists(spark, f"{root}/commits"):
         return None
+    commits = spark.read.option("basePath", f"{root}/commits").parquet(f"{root}/commits")
     if "run_id" not in commits.columns:
         return None
     row = commits.agg(F.max("run_id")).first()
@@ -99,7 +96,6 @@ def build_warehouse(
     root: str,
     *,
     on_failure: str = "block",
-    multiline: bool = False,
 ) -> DataFrame:
     """Run the full refresh and return one status row per table of the run.
 
@@ -110,7 +106,7 @@ def build_warehouse(
         raise ValueError("on_failure must be 'block' or 'warn'")
     raw_root = f"{root}/raw"
     report = []
-    landed = land_raw_exports(spark, export_dir, raw_root, multiline=multiline)
+    landed = land_raw_exports(spark, export_dir, raw_root)
     for row in landed.collect():
         report.append(("raw", row.table_name, "written", row.row_count))
 

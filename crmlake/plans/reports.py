@@ -18,7 +18,7 @@ from crmlake.operators.temporal import point_in_time_join
 from crmlake.plans.history import outcome_of
 from crmlake.plans.marts import WON_STAGE, deal_history_order
 
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _ts(value: datetime) -> F.Column:
@@ -254,13 +254,16 @@ def stage_regressions(
     )
 
 
+def _seconds_between(start: F.Column, end: F.Column) -> F.Column:
+    """Seconds from one zone-less timestamp to another, whatever the session's time zone."""
+    clock = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)  # noqa
+    return F.datediff(end, start).cast("bigint") * 86400 + clock(end) - clock(start)
+
+
 def stage_dwell_time(dense: DataFrame, cutoff: datetime) -> DataFrame:
     """Time spent in each stage over the carried-forward history, in days."""
     end = F.coalesce(F.col("valid_to"), _ts(cutoff))
-    seconds = F.greatest(
-        F.unix_micros(end.cast("timestamp")) - F.unix_micros(F.col("valid_from").cast("timestamp")),
-        F.lit(0),
-    ) / F.lit(1_000_000)
+    seconds = F.greatest(_seconds_between(F.col("valid_from"), end), F.lit(0))
     rows = dense.where(F.col("deal_id").isNotNull() & F.col("stage_id").isNotNull())
     per_stage = rows.groupBy("stage_id").agg(
         F.countDistinct("deal_id").alias("deals"),
@@ -482,9 +485,11 @@ def history_integrity_report(
             out = row if out is None else out.unionByName(row)
         return out
 
-    users_order = [F.col("valid_from"), F.col("user_name"), F.col("email")]
+    # Equal versions are told apart by where they end, the open one last.
+    ends = [F.col("valid_to").isNull(), F.col("valid_to")]
+    users_order = [F.col("valid_from"), F.col("user_name"), F.col("email"), *ends]
     return rules(dim_users, "dim_users", "user_id", users_order).unionByName(
-        rules(dim_deal_history, "dim_deal_history", "deal_id", deal_history_order())
+        rules(dim_deal_history, "dim_deal_history", "deal_id", [*deal_history_order(), *ends])
     )
 
 
@@ -525,6 +530,54 @@ def approx_frequent_deals(stg_activities: DataFrame, share: float = 0.001) -> Da
     return per_deal.where(F.col("approx_activities") >= F.lit(share * total))
 
 
-def sample_activity_audit(stg_activities: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A reproducible Bernoulli sample of staged activities for manual review."""
-    return stg_activities.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_activity_audit(activity: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """A reproducible random sample of the rows of a stored raw table, for manual review.
+
+    A hash of the seed, the file's name and the row's place in it decides on each row, so
+    the sample doesn't depend on how Spark divides the work.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return activity.where(F.pmod(place, F.lit(1_000_000)) < int(fraction * 1_000_000))
+
+
+def won_value_report(outcomes: DataFrame, latest_values: DataFrame) -> DataFrame:
+    """Number and value of won deals per month, owner and currency, with totals.
+
+    ``level`` tells owner rows from month rows (owner NULL) and totals (month NULL too).
+    Currencies are never added together.
+    """
+    won = outcomes.where(F.col("outcome") == "won").select(
+        "deal_id", F.trunc(F.to_date("closed_at"), "month").alias("month"), "owner_id"
+    )
+    valued = won.join(latest_values.select("deal_id", "value", "currency"), "deal_id", "left")
+    sums = [F.count(F.lit(1)).alias("deals"), F.sum("value").alias("total_value")]
+    owners = valued.groupBy("month", "owner_id", "currency").agg(*sums, F.lit("owner").alias("level"))
+    add = [F.sum("deals").alias("deals"), F.sum("total_value").alias("total_value")]
+    months = owners.groupBy("month", "currency").agg(*add, F.lit("month").alias("level"))
+    totals = months.groupBy("currency").agg(*add, F.lit("total").alias("level"))
+    every = owners.unionByName(months, allowMissingColumns=True).unionByName(totals, allowMissingColumns=True)
+    return every.select("level", "month", "owner_id", "currency", "deals", F.col("total_value").cast("double"))
+
+
+def activity_type_win_rates(outcomes: DataFrame, stg_activities: DataFrame) -> DataFrame:
+    """Win rates of closed deals with and without a finished activity of each type before closing."""
+    closed = outcomes.where(F.col("outcome").isin("won", "lost")).select(
+        "deal_id", "closed_at", (F.col("outcome") == "won").cast("bigint").alias("won")
+    )
+    done = stg_activities.where(F.col("is_done") == 1).select("deal_id", "activity_type_label", "activity_timestamp")
+    first = done.groupBy("deal_id", "activity_type_label").agg(F.min("activity_timestamp").alias("first_at"))
+    had = closed.join(first, "deal_id").where(F.col("first_at") < F.col("closed_at"))
+    per_type = had.groupBy("activity_type_label").agg(F.count(F.lit(1)).alias("deals_with"), F.sum("won").alias("won_with"))
+    total = closed.agg(F.count(F.lit(1)).alias("n"), F.sum("won").alias("n_won"))
+    both = per_type.crossJoin(F.broadcast(total)).withColumns(  # one row
+        {"deals_without": F.col("n") - F.col("deals_with"), "won_without": F.col("n_won") - F.col("won_with")}
+    )
+    return both.select(
+        "activity_type_label",
+        "deals_with",
+        "won_with",
+        (F.col("won_with") / F.col("deals_with")).alias("win_rate_with"),
+        "deals_without",
+        "won_without",
+        F.when(F.col("deals_without") > 0, F.col("won_without") / F.col("deals_without")).alias("win_rate_without"),
+    )

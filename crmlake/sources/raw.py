@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from crmlake.session import path_exists
+
 # Column names of each raw export, in the order of the export files.
 RAW_COLUMNS: dict[str, list[str]] = {
     "activity": ["activity_id", "type", "assigned_to_user", "deal_id", "done", "due_to"],
@@ -33,33 +35,18 @@ def as_raw(df: DataFrame, table: str) -> DataFrame:
     return df.select([F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[table]])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A small export stored as one Parquet row group is read by a single task, which
-    then parses every timestamp alone.  Such scans are spread round-robin over the
-    default parallelism; scans that already have that many partitions are unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a stored raw table ``<folder>/<table>.parquet``."""
-    return spread(as_raw(spark.read.parquet(f"{folder}/{table}.parquet"), table))
+    return as_raw(spark.read.parquet(f"{folder}/{table}.parquet"), table)
 
 
-def read_csv_export(
-    spark: SparkSession, path: str, table: str, multiline: bool = False
-) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
     """Read one CSV export with a header, every value kept as written.
 
     Quotes are doubled inside quoted cells (``escape='"'``), outer spaces are kept,
-    an empty cell is NULL and columns bind by header name.  ``multiline`` allows line
-    breaks inside quoted cells; it stops Spark from splitting a file across tasks, so it
-    is off unless an export needs it.  A missing file raises.
+    an empty cell is NULL and columns bind by header name.  Quoted cells may hold line
+    breaks, so each file is read by one task; large exports come as several files.  A
+    missing file raises.
     """
     df = (
         spark.read.option("header", True)
@@ -68,7 +55,7 @@ def read_csv_export(
         .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
         .option("enforceSchema", False)
-        .option("multiLine", multiline)
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -88,9 +75,16 @@ def append_raw(df: DataFrame, path: str, table: str) -> None:
     as_raw(df, table).write.mode("append").parquet(path)
 
 
-def reset_raw(spark: SparkSession, root: str) -> None:
-    """Recreate the six raw tables below ``root`` as empty tables."""
+def reset_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Recreate the six raw tables below ``root`` as empty tables.
+
+    Returns ``table_name``, ``rows_before`` (0 if it was missing) and ``rows_after``.
+    Anything else below ``root`` is left alone.
+    """
+    found = []
     for table in EXPORTS:
-        spark.createDataFrame([], raw_schema(table)).write.mode("overwrite").parquet(
-            f"{root}/{table}"
-        )
+        path = f"{root}/{table}"
+        before = spark.read.parquet(path).count() if path_exists(spark, path) else 0
+        spark.createDataFrame([], raw_schema(table)).write.mode("overwrite").parquet(path)
+        found.append((table, before, spark.read.parquet(path).count()))
+    return spark.createDataFrame(found, "table_name string, rows_before bigint, rows_after bigint")

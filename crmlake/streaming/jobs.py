@@ -20,14 +20,17 @@ from pyspark.sql.streaming import StreamingQuery
 from crmlake.functions import strict_long
 from crmlake.plans import incremental, marts
 from crmlake.plans.staging import stg_activities, stg_deal_changes
-from crmlake.sources.raw import raw_schema
+from crmlake.session import path_exists
+from crmlake.sources.raw import raw_schema, read_csv_export, write_raw
+
+FILES_PER_TRIGGER = 100
 
 
 def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
 
 
-def read_raw_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def read_raw_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Raw rows of Parquet files arriving in ``folder``."""
     return (
         spark.readStream.schema(raw_schema(table))
@@ -37,31 +40,28 @@ def read_raw_stream(spark: SparkSession, folder: str, table: str, files_per_trig
 
 
 def start_raw_landing(
-    spark: SparkSession, incoming: str, raw_path: str, checkpoint: str, *, once: bool = True
+    spark: SparkSession, incoming: str, raw_path: str, checkpoint: str, *, once: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> StreamingQuery:
-    """Append each CSV export file arriving in ``incoming`` to the raw activity table.
+    """Land each CSV export file arriving in ``incoming`` in the raw activity table.
 
-    The file sink's log and the checkpoint record which files were landed, so every
-    file is appended exactly once across restarts.  The header must name the raw
-    columns; values stay text and empty cells are NULL.
+    The files of a trigger are read like any export (columns bind by header name, quoted
+    cells may hold line breaks) and written under the trigger's ``batch_id``, so each is
+    landed exactly once even if a trigger is replayed.
     """
-    stream = (
-        spark.readStream.schema(raw_schema("activity"))
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("maxFilesPerTrigger", 1)
-        .csv(incoming)
-    )
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("path", raw_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .load(incoming)
+        .select("path")
     )
-    return _trigger(writer, once).start()
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        paths = [r["path"] for r in batch.collect()]  # at most files_per_trigger
+        if paths:
+            write_raw(read_csv_export(spark, paths, "activity"), f"{raw_path}/batch_id={batch_id}", "activity")
+
+    return _trigger(files.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), once).start()
 
 
 def _publish_complete(result: DataFrame, table_path: str, checkpoint: str, once: bool, shape=None):
@@ -78,10 +78,10 @@ def _publish_complete(result: DataFrame, table_path: str, checkpoint: str, once:
 
 
 def start_user_activity_counts(
-    spark: SparkSession, source: str, table_path: str, checkpoint: str, *, once: bool = True
+    spark: SparkSession, source: str, table_path: str, checkpoint: str, *, once: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> StreamingQuery:
     """Running activities and completed activities per user (NULL users as one row)."""
-    staged = stg_activities(read_raw_stream(spark, source, "activity"))
+    staged = stg_activities(read_raw_stream(spark, source, "activity", files_per_trigger))
     result = staged.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("activities"), F.sum("is_done").cast("bigint").alias("done")
     )
@@ -89,14 +89,14 @@ def start_user_activity_counts(
 
 
 def start_daily_activity_windows(
-    spark: SparkSession, source: str, table_path: str, checkpoint: str, *, once: bool = True
+    spark: SparkSession, source: str, table_path: str, checkpoint: str, *, once: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> StreamingQuery:
     """Activities per user and one-day window; late rows still land in their own day.
 
     No watermark is set, so no window is ever closed and no late row is dropped; the
     state holds one row per user and day.
     """
-    staged = stg_activities(read_raw_stream(spark, source, "activity"))
+    staged = stg_activities(read_raw_stream(spark, source, "activity", files_per_trigger))
     result = staged.groupBy("user_id", F.window("activity_timestamp", "1 day")).agg(
         F.count(F.lit(1)).alias("activities"), F.sum("is_done").cast("bigint").alias("done")
     )
@@ -121,9 +121,10 @@ def start_activity_quality_monitor(
     checkpoint: str,
     *,
     once: bool = True,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Running failure counts of four activity checks against the static lookups."""
-    raw = read_raw_stream(spark, source, "activity")
+    raw = read_raw_stream(spark, source, "activity", files_per_trigger)
     users = stg_users.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("known_user")).distinct()
     types = stg_activity_types.select(F.col("activity_type_key").alias("known_type")).distinct()
     rows = raw.select(
@@ -154,14 +155,14 @@ def start_activity_quality_monitor(
 
 
 def start_deal_state(
-    spark: SparkSession, source: str, table_path: str, checkpoint: str, *, once: bool = True
+    spark: SparkSession, source: str, table_path: str, checkpoint: str, *, once: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> StreamingQuery:
     """Each deal's current full state, applying changes by change time, not arrival.
 
     Each state column keeps the value of the latest change (in history order) that set
     it, which is an associative merge, so a late change lands in its place.
     """
-    events = marts.deal_events(stg_deal_changes(read_raw_stream(spark, source, "deal_changes")))
+    events = marts.deal_events(stg_deal_changes(read_raw_stream(spark, source, "deal_changes", files_per_trigger)))
     events = events.where(F.col("deal_id").isNotNull())
     position = F.struct(*marts.deal_history_order())
 
@@ -186,23 +187,22 @@ def start_deal_history_upsert(
     checkpoint: str,
     *,
     once: bool = True,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     buckets: int = incremental.DEFAULT_BUCKETS,
 ) -> StreamingQuery:
-    """Merge every arriving batch of raw deal changes into the stored deal history."""
-    raw = read_raw_stream(spark, source, "deal_changes")
+    """Merge every arriving batch of raw deal changes into the stored deal history.
+
+    A history that is there before the first start is kept: its events begin the log.
+    """
+    raw = read_raw_stream(spark, source, "deal_changes", files_per_trigger)
     empty = marts.dim_deal_history(stg_deal_changes(spark.createDataFrame([], raw_schema("deal_changes"))))
-    if not _exists(spark, history_path):
+    if not path_exists(spark, history_path):
         incremental.write_bucketed(empty, history_path, "deal_id", buckets)
+    elif not path_exists(spark, log_path):
+        incremental.seed_change_log(spark, history_path, log_path, buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         incremental.merge_logged_deal_changes(spark, history_path, log_path, batch, batch_id, buckets=buckets)
 
     writer = raw.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
