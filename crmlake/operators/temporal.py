@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 
 from crmlake.functions.values import surrogate_key
 from crmlake.operators.lookup import checked_broadcast
-from crmlake.operators.running import DEFAULT_HOT_KEY_ROWS, forward_fill, next_value, ordered_scan
+from crmlake.operators.running import DEFAULT_HOT_KEY_ROWS, forward_fill, hot_keys, next_value, ordered_scan
+
+# Groups that facts without a key are dealt to.
+UNKEYED_PARTS = 4096
 
 
 def scd2(
@@ -69,6 +72,7 @@ def point_in_time_join(
     version_key: str,
     carry: list[str],
     prefix: str = "",
+    keys_from: DataFrame | None = None,
     threshold: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Attach to each fact the ``carry`` columns of the version in force at ``fact_time``.
@@ -77,11 +81,13 @@ def point_in_time_join(
     force when ``valid_from <= t`` and (``t < valid_to`` or ``valid_to`` is NULL).  Facts
     with a NULL key, an unknown key or a time before the key's first version get NULLs.
     Every fact row is kept exactly once.  Carried columns are named ``prefix + name``.
+    ``keys_from`` may hold the same keys as ``facts`` from a cheaper source, to find hot ones.
     """
     fact_cols = facts.columns
     key_type = facts.schema[fact_key].dataType
     v = versions.where(F.col(version_key).isNotNull()).select(
         F.col(version_key).cast(key_type).alias("_pit_k"),
+        F.lit(0).alias("_pit_part"),
         F.col("valid_from").alias("_pit_t"),
         F.lit(0).alias("_pit_is_fact"),
         F.col("valid_to").alias("_pit_end"),
@@ -90,9 +96,11 @@ def point_in_time_join(
         ),
         F.lit(None).cast(facts.select(F.struct(*fact_cols)).schema[0].dataType).alias("_pit_f"),
     )
-    keyed = facts.where(F.col(fact_key).isNotNull())
-    f = keyed.select(
+    # Facts without a key match nothing, so their time may spread them over all tasks.
+    part = F.when(F.col(fact_key).isNull(), F.pmod(F.xxhash64(fact_time), F.lit(UNKEYED_PARTS))).otherwise(0)
+    f = facts.select(
         F.col(fact_key).alias("_pit_k"),
+        part.cast("int").alias("_pit_part"),
         F.col(fact_time).alias("_pit_t"),
         F.lit(1).alias("_pit_is_fact"),
         F.lit(None).cast("timestamp_ntz").alias("_pit_end"),
@@ -108,33 +116,25 @@ def point_in_time_join(
         F.col("_pit_end").isNull(),
         F.col("_pit_end"),
     ]
-    hot = hot_fact_keys(keyed, fact_key, threshold)
+    keys = (facts if keys_from is None else keys_from).select(F.col(fact_key).alias("_pit_k"))
+    hot = hot_keys(keys.unionByName(v.select("_pit_k")).where("_pit_k is not null"), ["_pit_k"], threshold)
     scanned = ordered_scan(
         stream,
-        ["_pit_k"],
+        ["_pit_k", "_pit_part"],
         order,
         {"_pit_in_force": forward_fill("_pit_v")},
         split_by="_pit_t",
-        hot=hot.withColumnRenamed(fact_key, "_pit_k"),
+        hot=hot.withColumn("_pit_part", F.lit(0)),
         threshold=threshold,
     )
     inside = F.col("_pit_in_force").isNotNull() & (
         F.col("_pit_in_force._pit_valid_to").isNull()
         | (F.col("_pit_t") < F.col("_pit_in_force._pit_valid_to"))
     )
-    matched = scanned.where(F.col("_pit_is_fact") == 1).select(
+    return scanned.where(F.col("_pit_is_fact") == 1).select(
         *[F.col(f"_pit_f.{c}").alias(c) for c in fact_cols],
         *[F.when(inside, F.col(f"_pit_in_force.{c}")).alias(prefix + c) for c in carry],
     )
-    unkeyed = facts.where(F.col(fact_key).isNull()).select(
-        *fact_cols,
-        *[F.lit(None).cast(versions.schema[c].dataType).alias(prefix + c) for c in carry],
-    )
-    return matched.unionByName(unkeyed)
-
-
-def hot_fact_keys(facts: DataFrame, key: str, threshold: int) -> DataFrame:
-    return facts.groupBy(key).count().where(F.col("count") > threshold).select(key)
 
 
 def interval_or_current_join(
@@ -146,6 +146,7 @@ def interval_or_current_join(
     version_key: str,
     carry: list[str],
     prefix: str = "",
+    keys_from: DataFrame | None = None,
     threshold: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Attach every version that contains ``fact_time`` or is current.
@@ -162,6 +163,7 @@ def interval_or_current_join(
         version_key=version_key,
         carry=wanted,
         prefix="_ioc_a_",
+        keys_from=keys_from,
         threshold=threshold,
     )
     key_type = facts.schema[fact_key].dataType

@@ -1,4 +1,4 @@
-"""Deal state over time: the carried-forward history, point-in-time state and outcomes."""
+"""Deal state over time: carried-forward history, point-in-time state, outcomes and field values."""
 
 from __future__ import annotations
 
@@ -7,7 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmlake.operators.running import DEFAULT_HOT_KEY_ROWS, forward_fill, ordered_scan
+from crmlake.operators.running import (
+    DEFAULT_HOT_KEY_ROWS,
+    forward_fill,
+    next_value,
+    ordered_scan,
+    previous_value,
+    running_count,
+)
 from crmlake.plans.marts import DEAL_EVENT_COLUMNS, WON_STAGE, deal_history_order
 
 DENSE_COLUMNS = [
@@ -83,54 +90,78 @@ def outcome_of(lost_reason_id, stage_id, won_stage: int = WON_STAGE) -> F.Column
     )
 
 
-def deal_outcomes(dense: DataFrame, *, won_stage: int = WON_STAGE) -> DataFrame:
+def deal_outcomes(
+    dense: DataFrame, *, won_stage: int = WON_STAGE, threshold: int = DEFAULT_HOT_KEY_ROWS
+) -> DataFrame:
     """Each deal's final outcome, when it closed and the days from creation to close.
 
-    ``dense`` is the carried-forward history with its event columns kept.
-
-    The close time is the start of the final run of versions that share the final
-    outcome.  It is found with aggregates only: the last version (in history order)
-    whose outcome differs from the final one, then the earliest version after it, so a
-    deal with a very long history is reduced by partial aggregation instead of being
-    sorted in one task.
+    ``dense`` is the carried-forward history with its event columns kept.  A deal closed
+    when its outcome last changed.  One ordered scan finds these changes, and one
+    aggregate per deal takes the last of them and the current state.
     """
-    rows = dense.where(F.col("deal_id").isNotNull()).withColumns(
-        {
-            "outcome": outcome_of(F.col("lost_reason_id"), F.col("stage_id"), won_stage),
-            "position": F.struct(*deal_history_order()),
-        }
+    rows = dense.where(F.col("deal_id").isNotNull()).withColumn(
+        "outcome", outcome_of(F.col("lost_reason_id"), F.col("stage_id"), won_stage)
+    )
+    scanned = ordered_scan(
+        rows,
+        ["deal_id"],
+        deal_history_order(),
+        {"earlier_outcome": previous_value("outcome")},
+        split_by="valid_from",
+        threshold=threshold,
     )
-    final = rows.where(F.col("is_current") == 1).select(
+    changed = ~F.col("outcome").eqNullSafe(F.col("earlier_outcome"))
+    state = F.struct("outcome", "created_at", "stage_id", "owner_id", "lost_reason_id")
+    per_deal = scanned.groupBy("deal_id").agg(
+        F.max(F.when(F.col("is_current") == 1, state)).alias("final"),
+        F.max(F.when(changed, F.col("valid_from"))).alias("changed_at"),
+    )
+    closed_at = F.when(F.col("final.outcome") != "open", F.col("changed_at"))
+    return per_deal.select(
         "deal_id",
-        F.col("outcome").alias("final_outcome"),
-        "created_at",
-        "stage_id",
-        "owner_id",
-        "lost_reason_id",
+        "final.outcome",
+        "final.created_at",
+        closed_at.alias("closed_at"),
+        F.datediff(closed_at, F.col("final.created_at")).cast("bigint").alias("days_to_close"),
+        "final.stage_id",
+        "final.owner_id",
+        "final.lost_reason_id",
     )
-    tagged = rows.select("deal_id", "outcome", "position", "valid_from").join(
-        final.select("deal_id", "final_outcome"), "deal_id"
+
+
+def deal_field_history(
+    stg_deal_changes: DataFrame, *, threshold: int = DEFAULT_HOT_KEY_ROWS
+) -> DataFrame:
+    """The value of every deal field over time, custom fields included.
+
+    One row per deal, field and longest period without a change of value.  Of several
+    changes of a field at the same instant only the greatest value counts, by code point
+    with NULL smallest.  A NULL value means that the field is cleared.
+    """
+    changes = (
+        stg_deal_changes.where(F.col("deal_id").isNotNull())
+        .groupBy("deal_id", "field_key", F.col("change_time").alias("valid_from"))
+        .agg(F.max("change_value").alias("value"))
     )
-    last_other = (
-        tagged.where(F.col("outcome") != F.col("final_outcome"))
-        .groupBy("deal_id")
-        .agg(F.max("position").alias("last_other"))
+    field, order = ["deal_id", "field_key"], [F.col("valid_from")]
+    scanned = ordered_scan(
+        changes,
+        field,
+        order,
+        {"previous_value": previous_value("value"), "changes": running_count()},
+        split_by="valid_from",
+        threshold=threshold,
     )
-    closing = (
-        tagged.join(last_other, "deal_id", "left")
-        .where(F.col("last_other").isNull() | (F.col("position") > F.col("last_other")))
-        .groupBy("deal_id")
-        .agg(F.min("valid_from").alias("final_run_start"))
+    starts = scanned.where((F.col("changes") == 1) | ~F.col("value").eqNullSafe(F.col("previous_value")))
+    periods = ordered_scan(
+        starts, field, order, {"valid_to": next_value("valid_from")}, split_by="valid_from", threshold=threshold
     )
-    out = final.join(closing, "deal_id", "left")
-    closed_at = F.when(F.col("final_outcome") != "open", F.col("final_run_start"))
-    return out.select(
+    return periods.select(
         "deal_id",
-        F.col("final_outcome").alias("outcome"),
-        "created_at",
-        closed_at.alias("closed_at"),
-        F.datediff(closed_at, F.col("created_at")).cast("bigint").alias("days_to_close"),
-        "stage_id",
-        "owner_id",
-        "lost_reason_id",
+        "field_key",
+        "value",
+        "previous_value",
+        "valid_from",
+        "valid_to",
+        F.col("valid_to").isNull().cast("int").alias("is_current"),
     )

@@ -9,22 +9,18 @@ folder below the warehouse root (see ``crmlake.session``) and return the stored
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.operators.graph import connected_components
-from crmlake.plans import history, marts, models, quality, reports, staging
+from crmlake.plans import history, marts, models, quality, reports, sales_reports, staging
+from crmlake.plans.sales_reports import LOG_END
 from crmlake.plans.warehouse import Warehouse
 from crmlake.session import write_table
 from crmlake.sources.raw import as_raw
 
-# End of the change log: the cutoff for "recent" and "stale" questions.
-LOG_END = datetime(2026, 6, 30)
-# First and last day of the daily open-deal snapshot.
-SNAPSHOT_FIRST_DAY = date(2025, 1, 1)
-SNAPSHOT_LAST_DAY = date(2026, 6, 29)
 # Default moment for the point-in-time deal state.
 STATE_AS_OF = datetime(2026, 1, 1)
 
@@ -102,6 +98,11 @@ def build_dense_deal_history(spark: SparkSession, folder: str) -> DataFrame:
     return wh.store("dense_deal_history", wh.dense_deal_history())
 
 
+def build_deal_field_history(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder, "deal_field_history")
+    return wh.store("deal_field_history", history.deal_field_history(wh.stg_deal_changes))
+
+
 def build_deal_state_as_of(spark: SparkSession, folder: str, as_of: datetime = STATE_AS_OF) -> DataFrame:
     wh = _wh(spark, folder, "deal_state_as_of")
     return history.deal_state_as_of(wh.dense_deal_history(), as_of)
@@ -109,11 +110,13 @@ def build_deal_state_as_of(spark: SparkSession, folder: str, as_of: datetime = S
 
 def build_fact_activities(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder, "fact_activities")
+    wh.stg_activities = wh.store("stg_activities", wh.stg_activities)
     return wh.store("fact_activities", marts.sorted_fact_activities(wh.fact_activities()))
 
 
 def build_fact_activities_strict(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder, "fact_activities_strict")
+    wh.stg_activities = wh.store("stg_activities", wh.stg_activities)
     return wh.store(
         "fact_activities_strict", marts.sorted_fact_activities(wh.fact_activities("strict"))
     )
@@ -171,7 +174,7 @@ def report_history_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_deal_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder, "deal_outcomes").deal_outcomes()
+    return sales_reports.deal_outcomes(_wh(spark, folder, "deal_outcomes"))
 
 
 def report_stale_open_deals(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,8 +214,7 @@ def report_backdated_deal_creation(spark: SparkSession, folder: str) -> DataFram
 
 
 def report_owner_workload(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder, "owner_workload")
-    return reports.owner_workload(wh.deal_outcomes(), wh.stg_activities, LOG_END)
+    return sales_reports.owner_workload(_wh(spark, folder, "owner_workload"))
 
 
 def report_top_active_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,8 +227,7 @@ def report_deals_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_deal_stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder, "deal_stage_funnel")
-    return reports.deal_stage_funnel(wh.dim_deal_history(), wh.dim_stages())
+    return sales_reports.deal_stage_funnel(_wh(spark, folder, "deal_stage_funnel"))
 
 
 def report_stage_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,17 +239,15 @@ def report_stage_regressions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_stage_dwell_time(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.stage_dwell_time(_wh(spark, folder, "stage_dwell_time").dense_deal_history(), LOG_END)
+    return sales_reports.stage_dwell_time(_wh(spark, folder, "stage_dwell_time"))
 
 
 def report_owner_win_rates(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder, "owner_win_rates")
-    return reports.owner_win_rates(wh.deal_outcomes(), wh.dim_users())
+    return sales_reports.owner_win_rates(_wh(spark, folder, "owner_win_rates"))
 
 
 def report_lost_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder, "lost_reason_summary")
-    return reports.lost_reason_summary(wh.deal_outcomes(), wh.dim_lost_reasons())
+    return sales_reports.lost_reason_summary(_wh(spark, folder, "lost_reason_summary"))
 
 
 def report_owner_handover_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,8 +255,7 @@ def report_owner_handover_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_open_deals_daily_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder, "open_deals_daily_snapshot")
-    return reports.open_deals_daily_snapshot(wh.dense_deal_history(), SNAPSHOT_FIRST_DAY, SNAPSHOT_LAST_DAY)
+    return sales_reports.open_deals_daily_snapshot(_wh(spark, folder, "open_deals_daily_snapshot"))
 
 
 def report_activity_daily_by_user(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,18 +263,15 @@ def report_activity_daily_by_user(spark: SparkSession, folder: str) -> DataFrame
 
 
 def report_activity_completion_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder, "activity_completion_by_type")
-    fact = wh.store("fact_activities_strict", wh.fact_activities("strict"))
-    return reports.activity_completion_by_type(fact, wh.dim_activity_types())
+    return sales_reports.activity_completion_by_type(_wh(spark, folder, "activity_completion_by_type"))
 
 
 def report_activities_by_deal_stage(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder, "activities_by_deal_stage")
-    return reports.activities_by_deal_stage(wh.stg_activities, wh.dense_deal_history())
+    return sales_reports.activities_by_deal_stage(_wh(spark, folder, "activities_by_deal_stage"))
 
 
 def report_weekly_closed_deals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.weekly_closed_deals(_wh(spark, folder, "weekly_closed_deals").deal_outcomes())
+    return sales_reports.weekly_closed_deals(_wh(spark, folder, "weekly_closed_deals"))
 
 
 def report_approx_distinct_deals_per_user(spark: SparkSession, folder: str) -> DataFrame:

@@ -197,6 +197,7 @@ def fact_activities(
         version_key="user_id",
         carry=["user_snapshot_sk", "valid_from"],
         prefix="user_version_",
+        keys_from=acts,
         threshold=threshold,
     )
     types = dim_activity_types.select("activity_type_key", "activity_type_id")

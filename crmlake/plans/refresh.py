@@ -71,23 +71,45 @@ def new_run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def current_run(spark: SparkSession, root: str) -> str | None:
-    """The newest committed run id below ``root``, or None before the first commit."""
-    if not path_exists(spark, f"{root}/commits"):
+def commit_run(spark: SparkSession, commits: str, run_id: str) -> None:
+    """Make ``run_id`` the newest completed run of the marker folder ``commits``."""
+    committed = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    marker = spark.createDataFrame([(committed,)], "committed_at string")
+    marker.write.mode("overwrite").parquet(f"{commits}/run_id={run_id}")
+
+
+def newest_run(spark: SparkSession, folder: str) -> str | None:
+    """The newest run id in a marker folder, or None before the first commit."""
+    if not path_exists(spark, folder):
         return None
-    commits = spark.read.option("basePath", f"{root}/commits").parquet(f"{root}/commits")
+    commits = spark.read.option("basePath", folder).parquet(folder)
     if "run_id" not in commits.columns:
         return None
     row = commits.agg(F.max("run_id")).first()
     return row[0] if row else None
 
 
-def read_mart(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A mart of the newest committed run."""
-    run = current_run(spark, root)
+def current_run(spark: SparkSession, root: str) -> str:
+    """The folder of the newest committed refresh below ``root``."""
+    run = newest_run(spark, f"{root}/commits")
     if run is None:
         raise FileNotFoundError(f"no committed run below {root}")
-    return spark.read.parquet(f"{root}/runs/{run}/{table}")
+    return f"{root}/runs/{run}"
+
+
+def read_mart(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A mart of the newest committed run."""
+    return spark.read.parquet(f"{current_run(spark, root)}/{table}")
+
+
+def open_warehouse(spark: SparkSession, root: str, out_dir: str) -> Warehouse:
+    """The stored staging and mart tables of the newest committed run, for reports.
+
+    What a report has to derive beyond them is written to ``out_dir``.
+    """
+    run_dir = current_run(spark, root)
+    tables = {t: spark.read.parquet(f"{run_dir}/{t}") for t in [*STAGING_TABLES, *MART_TABLES]}
+    return Warehouse(spark, f"{root}/raw", out_dir, stored=tables)
 
 
 def build_warehouse(
@@ -125,13 +147,7 @@ def build_warehouse(
         report += [("mart", name, "blocked", None) for name in MART_TABLES]
         return spark.createDataFrame(report, REPORT_SCHEMA)
 
-    stored = Warehouse(spark, raw_root, run_dir, raw_tables=raw_tables)
-    stored.stg_users = staged["stg_users"]
-    stored.stg_activities = staged["stg_activities"]
-    stored.stg_activity_types = staged["stg_activity_types"]
-    stored.stg_deal_changes = staged["stg_deal_changes"]
-    stored.stg_stages = staged["stg_stages"]
-    stored.stg_fields = staged["stg_fields"]
+    stored = Warehouse(spark, raw_root, run_dir, stored=staged)
     built = {
         "dim_activity_types": stored.store("dim_activity_types", stored.dim_activity_types()),
         "dim_fields": stored.store("dim_fields", stored.dim_fields()),
@@ -165,8 +181,5 @@ def build_warehouse(
     )
     for name in MART_TABLES:
         report.append(("mart", name, "written", built[name].count()))
-    committed = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    spark.createDataFrame([(committed,)], "committed_at string").write.mode("overwrite").parquet(
-        f"{root}/commits/run_id={run_id}"
-    )
+    commit_run(spark, f"{root}/commits", run_id)
     return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -256,7 +256,10 @@ def stage_regressions(
 
 def _seconds_between(start: F.Column, end: F.Column) -> F.Column:
     """Seconds from one zone-less timestamp to another, whatever the session's time zone."""
-    clock = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)  # noqa
+
+    def clock(t: F.Column) -> F.Column:
+        return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
     return F.datediff(end, start).cast("bigint") * 86400 + clock(end) - clock(start)
 
 
@@ -404,10 +407,19 @@ def activity_daily_by_user(stg_activities: DataFrame) -> DataFrame:
     )
 
 
-def activity_completion_by_type(fact: DataFrame, dim_activity_types: DataFrame) -> DataFrame:
-    """Activities and completion rate per activity type; unknown types are type 0."""
-    per_type = fact.groupBy("activity_type_id").agg(
-        F.count(F.lit(1)).alias("activities"), F.sum("is_done").cast("bigint").alias("done")
+def activity_completion_by_type(stg_activities: DataFrame, dim_activity_types: DataFrame) -> DataFrame:
+    """Activities and completion rate per activity type; unknown types are type 0.
+
+    Activities are counted per label first, so only a few rows meet the types.
+    """
+    per_label = stg_activities.groupBy("activity_type_label").agg(
+        F.count(F.lit(1)).alias("activities"), F.sum("is_done").alias("done")
+    )
+    types = dim_activity_types.select("activity_type_id", "activity_type_key")
+    per_type = (
+        per_label.join(types, F.col("activity_type_label") == F.col("activity_type_key"), "left")
+        .groupBy(F.coalesce("activity_type_id", F.lit(0)).alias("activity_type_id"))
+        .agg(F.sum("activities").alias("activities"), F.sum("done").cast("bigint").alias("done"))
     )
     names = checked_broadcast(
         dim_activity_types.select(F.col("activity_type_id").alias("tid"), "activity_name")

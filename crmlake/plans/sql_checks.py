@@ -336,6 +336,23 @@ LATEST_DEAL_VALUES = _with(
 ) c ON v.deal_id = c.deal_id"""
 )
 
+DEAL_FIELD_HISTORY = _with(
+    """SELECT deal_id, field_key, value, previous_value, valid_from, valid_to,
+       CAST(valid_to IS NULL AS INTEGER) AS is_current
+FROM (
+  SELECT *, lead(valid_from) OVER (PARTITION BY deal_id, field_key ORDER BY valid_from) AS valid_to
+  FROM (
+    SELECT *, lag(value) OVER w AS previous_value, row_number() OVER w AS n
+    FROM (
+      SELECT deal_id, field_key, change_time AS valid_from, max(change_value) AS value
+      FROM stg_deal_changes WHERE deal_id IS NOT NULL GROUP BY ALL
+    )
+    WINDOW w AS (PARTITION BY deal_id, field_key ORDER BY valid_from)
+  )
+  WHERE n = 1 OR value IS DISTINCT FROM previous_value
+)"""
+)
+
 NORMALIZE_TIMESTAMPS = f"""SELECT source_column, raw_value, {_ts('raw_value')} AS parsed_at,
        {_ts('raw_value')} IS NOT NULL AS ok
 FROM (
@@ -361,6 +378,7 @@ QUERIES = {
     "dim_users": DIM_USERS,
     "dim_deal_history": DIM_DEAL_HISTORY,
     "dense_deal_history": DENSE_DEAL_HISTORY,
+    "deal_field_history": DEAL_FIELD_HISTORY,
     "deal_state_as_of": DEAL_STATE_AS_OF,
     "fact_activities": FACT_ACTIVITIES,
     "fact_activities_strict": FACT_ACTIVITIES_STRICT,

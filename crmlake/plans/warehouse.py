@@ -7,6 +7,7 @@ each is computed a single time and later plans start from stored files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +29,15 @@ class Warehouse:
         *,
         threshold: int = DEFAULT_HOT_KEY_ROWS,
         raw_tables: dict[str, DataFrame] | None = None,
+        stored: dict[str, DataFrame] | None = None,
     ):
+        """``stored`` names tables that exist already; they are read instead of built."""
         self.spark = spark
         self.raw_folder = raw_folder
         self.out_dir = out_dir
         self.threshold = threshold
         self._raw = dict(raw_tables or {})
-        self._stored: dict[str, DataFrame] = {}
+        self._stored = dict(stored or {})
 
     @classmethod
     def for_job(cls, spark: SparkSession, raw_folder: str, job: str, **kw) -> "Warehouse":
@@ -51,30 +54,33 @@ class Warehouse:
             self._stored[name] = write_table(df, f"{self.out_dir}/{name}")
         return self._stored[name]
 
+    def _stored_or(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return self._stored[name] if name in self._stored else build()
+
     # staging
     @cached_property
     def stg_users(self) -> DataFrame:
-        return staging.stg_users(self.raw("users"))
+        return self._stored_or("stg_users", lambda: staging.stg_users(self.raw("users")))
 
     @cached_property
     def stg_activities(self) -> DataFrame:
-        return staging.stg_activities(self.raw("activity"))
+        return self._stored_or("stg_activities", lambda: staging.stg_activities(self.raw("activity")))
 
     @cached_property
     def stg_activity_types(self) -> DataFrame:
-        return staging.stg_activity_types(self.raw("activity_types"))
+        return self._stored_or("stg_activity_types", lambda: staging.stg_activity_types(self.raw("activity_types")))
 
     @cached_property
     def stg_deal_changes(self) -> DataFrame:
-        return staging.stg_deal_changes(self.raw("deal_changes"))
+        return self._stored_or("stg_deal_changes", lambda: staging.stg_deal_changes(self.raw("deal_changes")))
 
     @cached_property
     def stg_stages(self) -> DataFrame:
-        return staging.stg_stages(self.raw("stages"))
+        return self._stored_or("stg_stages", lambda: staging.stg_stages(self.raw("stages")))
 
     @cached_property
     def stg_fields(self) -> DataFrame:
-        return staging.stg_fields(self.raw("fields"))
+        return self._stored_or("stg_fields", lambda: staging.stg_fields(self.raw("fields")))
 
     def staged(self) -> dict[str, DataFrame]:
         return {
@@ -88,30 +94,38 @@ class Warehouse:
 
     # dimensions, stored on first use
     def dim_activity_types(self) -> DataFrame:
-        return marts.dim_activity_types(self.stg_activity_types)
+        return self._stored_or("dim_activity_types", lambda: marts.dim_activity_types(self.stg_activity_types))
 
     def dim_fields(self) -> DataFrame:
-        return marts.dim_fields(self.stg_fields)
+        return self._stored_or("dim_fields", lambda: marts.dim_fields(self.stg_fields))
 
     def dim_lost_reasons(self) -> DataFrame:
-        return marts.dim_lost_reasons(self.stg_fields)
+        return self._stored_or("dim_lost_reasons", lambda: marts.dim_lost_reasons(self.stg_fields))
 
     def dim_stages(self) -> DataFrame:
-        return marts.dim_stages(self.stg_stages, self.stg_fields)
+        return self._stored_or("dim_stages", lambda: marts.dim_stages(self.stg_stages, self.stg_fields))
 
     def dim_users(self) -> DataFrame:
-        return self.store("dim_users", marts.dim_users(self.stg_users, threshold=self.threshold))
+        return self._stored_or(
+            "dim_users", lambda: self.store("dim_users", marts.dim_users(self.stg_users, threshold=self.threshold))
+        )
 
     def dim_deal_history(self) -> DataFrame:
-        return self.store(
-            "dim_deal_history", marts.dim_deal_history(self.stg_deal_changes, threshold=self.threshold)
+        return self._stored_or(
+            "dim_deal_history",
+            lambda: self.store(
+                "dim_deal_history", marts.dim_deal_history(self.stg_deal_changes, threshold=self.threshold)
+            ),
         )
 
     def dense_with_events(self) -> DataFrame:
-        return self.store(
+        return self._stored_or(
             "dense_deal_history_events",
-            history.dense_deal_history(
-                self.dim_deal_history(), threshold=self.threshold, keep_events=True
+            lambda: self.store(
+                "dense_deal_history_events",
+                history.dense_deal_history(
+                    self.dim_deal_history(), threshold=self.threshold, keep_events=True
+                ),
             ),
         )
 
@@ -119,7 +133,12 @@ class Warehouse:
         return self.dense_with_events().select(*history.DENSE_COLUMNS)
 
     def deal_outcomes(self) -> DataFrame:
-        return self.store("deal_outcomes", history.deal_outcomes(self.dense_with_events()))
+        return self._stored_or(
+            "deal_outcomes",
+            lambda: self.store(
+                "deal_outcomes", history.deal_outcomes(self.dense_with_events(), threshold=self.threshold)
+            ),
+        )
 
     def fact_activities(self, user_match: str = "interval_or_current") -> DataFrame:
         return marts.fact_activities(

@@ -19,6 +19,7 @@ JOBS = {
     "dim_users": jobs.build_dim_users,
     "dim_deal_history": jobs.build_dim_deal_history,
     "dense_deal_history": jobs.build_dense_deal_history,
+    "deal_field_history": jobs.build_deal_field_history,
     "deal_state_as_of": jobs.build_deal_state_as_of,
     "fact_activities": jobs.build_fact_activities,
     "fact_activities_strict": jobs.build_fact_activities_strict,

@@ -4,6 +4,7 @@ import pytest
 
 from crmlake.plans import history, marts, reports
 from crmlake.plans.warehouse import Warehouse
+from crmlake.session import write_table
 from tests.helpers import spark_rows
 
 
@@ -47,3 +48,12 @@ def test_deal_history_reports_same_when_split(pair):
     assert spark_rows(reports.owner_handover_counts(a, threshold=10**12)) == spark_rows(
         reports.owner_handover_counts(b, threshold=3)
     )
+
+
+def test_outcomes_and_field_history_same_when_split(pair, scratch):
+    plain, _ = pair
+    dim = marts.dim_deal_history(plain.stg_deal_changes)
+    dense = write_table(history.dense_deal_history(dim, keep_events=True), f"{scratch}/dense")
+    changes = write_table(plain.stg_deal_changes, f"{scratch}/changes")
+    for scan, table in ((history.deal_outcomes, dense), (history.deal_field_history, changes)):
+        assert spark_rows(scan(table, threshold=10**12)) == spark_rows(scan(table, threshold=3))

@@ -53,7 +53,7 @@ def test_quoted_line_breaks_and_other_column_orders(spark, scratch, tmp_path):
     (tmp_path / "in" / "a.csv").write_text('done,activity_id,type,assigned_to_user,deal_id,due_to\nTrue,1,"two\nlines, ""quoted""",7,,2025-01-02\n')
     expected = [("1", 'two\nlines, "quoted"', "7", None, "True", "2025-01-02")]
     assert [tuple(r) for r in read_csv_export(spark, str(tmp_path / "in" / "a.csv"), "activity").collect()] == expected
-    start = lambda: streams.start_raw_landing(spark, str(tmp_path / "in"), f"{scratch}/raw", f"{scratch}/ckpt", files_per_trigger=1)  # noqa
+    start = lambda: streams.start_raw_landing(spark, str(tmp_path / "in"), f"{scratch}/raw", f"{scratch}/ckpt", files_per_trigger=1)
     start().awaitTermination()
     (tmp_path / "in" / "b.csv").write_text("activity_id,type,assigned_to_user,deal_id,done,due_to\n2,call,7,3,False,2025-01-03\n")
     start().awaitTermination()
@@ -139,7 +139,7 @@ def test_won_values_add_up(spark):
 
 
 def test_types_of_activity_before_closing(spark):
-    day = lambda d: dt.datetime(2025, 1, d)  # noqa
+    day = lambda d: dt.datetime(2025, 1, d)
     outcomes = spark.createDataFrame([(1, "won", day(9)), (2, "lost", day(9)), (3, "open", None)], "deal_id long, outcome string, closed_at timestamp_ntz")
     rows = [(1, "call", 1, day(2)), (1, "call", 1, day(3)), (2, "call", 1, day(9)), (2, None, 1, day(1)), (1, "mail", 0, day(1)), (3, "mail", 1, day(1))]
     done = spark.createDataFrame(rows, "deal_id long, activity_type_label string, is_done int, activity_timestamp timestamp_ntz")
