@@ -98,7 +98,10 @@ def _deal(buckets: int):
 
 def _repeated(table: pa.Table) -> pa.Table:
     """The shingles of a bucket that several classes have, once for each class."""
-    join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)  # noqa
+
+    def join(name: str, kind: str | type) -> np.ndarray:
+        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
     shingles = join("low", "<u4") | join("high", "<u2").astype(np.uint64) << np.uint64(32)
     classes = np.repeat(join("classes", np.int64), join("counts", "<u4"))
     order = np.lexsort((classes, shingles))
