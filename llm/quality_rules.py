@@ -2,9 +2,9 @@
 
 Sites repeat menus, notices and licence lines in many of their documents.  Each line is
 normalised (A-Z in lower case, digits as 0, white space dropped) and hashed, and Spark
-counts in how many different texts of the same host it stands.  A line above the limit is
-common: the document with the smallest id keeps it, all others lose it.  A document that
-loses too large a part of its words is rejected.
+counts in how many different texts of the same host it stands.  From a fixed number on,
+whatever the size of the host, the line is common: the document with the smallest id keeps
+it, all others lose it.  A document that loses too large a part of its words is rejected.
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ from llm.words import EXACT, LOOSE, mix, slices, split_words
 
 MIN_WORDS = 50  # a text with fewer words fails
 MAX_REPEATED_PERCENT = 50  # a text with more of its words in repeated windows fails
-MIN_DOCUMENTS = 50  # a common line stands in more different texts of its host than this
-MAX_SHARE = 0.02  # and in more than this share of them
+MIN_DOCUMENTS = 10  # a common line stands in at least so many different texts of its host
 MAX_LOST = 0.5  # a document that loses a larger part of its words is rejected
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -58,7 +57,7 @@ def text_key(text: str = "text"):
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
-def check_quality(docs: DataFrame, *, host: str = "source", min_documents: int = MIN_DOCUMENTS, max_share: float = MAX_SHARE, max_lost: float = MAX_LOST) -> DataFrame:
+def check_quality(docs: DataFrame, *, host: str = "source", min_documents: int = MIN_DOCUMENTS, max_lost: float = MAX_LOST) -> DataFrame:
     """The counts and the verdict of every row of ``docs`` (``doc_id``, ``text``, ``host``).
 
     Returns ``doc_id``, ``text_key``, ``host``, the five counts, ``lost_words``, ``common_lines``
@@ -75,13 +74,10 @@ def check_quality(docs: DataFrame, *, host: str = "source", min_documents: int =
     lines = read.select("row", "doc_id", "host", "text_key", F.explode("lines").alias("item")).select(
         "row", "doc_id", "host", "text_key", "item.at", "item.line", "item.words"
     )
-    hosts = read.select("host", "text_key").distinct().groupBy("host").agg(F.count("*").alias("texts"))
     common = (
         lines.groupBy("host", "line", "text_key").agg(F.min("doc_id").alias("keeper"))
         .groupBy("host", "line").agg(F.count("*").alias("n"), F.min("keeper").alias("keeper"))
-        .where(F.col("n") > min_documents)
-        .join(hosts, "host")
-        .where(F.col("n") > max_share * F.col("texts"))
+        .where(F.col("n") >= min_documents)
         .select("host", "line", "keeper")
     )
     lost = (

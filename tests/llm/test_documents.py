@@ -79,10 +79,19 @@ def test_common_lines_leave_all_documents_but_one(spark):
     own = [" ".join(f"{'abcdefgh'[i]}x{'y' * k}" for k in range(60)) for i in range(8)]
     rows = [(i, f"{menu.upper().replace('12', '99') if i else menu}\n\n{t}", None, "s", 1, "", "") for i, t in enumerate(own)]
     rows.append((20, menu + "\n" + " ".join(f"zx{'y' * k}" for k in range(15)), None, "s", 1, "", ""))
-    kept = quality_rules.keep_good(spark.createDataFrame(rows, SCHEMA), min_documents=3, max_share=0.2)
+    kept = quality_rules.keep_good(spark.createDataFrame(rows, SCHEMA), min_documents=3)
     assert {r["doc_id"]: r["text"] for r in kept.collect()} == {i: f"{menu}\n\n{t}" if i == 0 else f"\n{t}" for i, t in enumerate(own)}
 
 
+def test_common_lines_go_whatever_the_size_of_the_host(spark):
+    notice = "All rights reserved by the owner of this site"
+    rows = [(i, f"{notice}\nown{'x' * i} text", None, "small", 1, "", "") for i in range(10)]
+    rows += [(100 + i, f"{notice if i < 10 else ''}\nown{'x' * i} text", None, "large", 1, "", "") for i in range(600)]
+    rows += [(1000 + i, f"{notice}\nown{'x' * i} text", None, "rare", 1, "", "") for i in range(9)]
+    found = quality_rules.check_quality(spark.createDataFrame(rows, SCHEMA)).where("lost_words > 0").collect()
+    assert {r["doc_id"]: (r["common_lines"], r["lost_words"]) for r in found} == {i: ([0], 9) for i in [*range(1, 10), *range(101, 110)]}
+
+
 def test_near_duplicates(docs, empty):
     texts, sets = made_texts(), {}
     for i, t in enumerate(texts):
