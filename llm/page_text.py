@@ -2,7 +2,8 @@
 
 A page is read into a tree of elements.  Its text comes from the article where it has one,
 else from the whole body, without elements whose name or class says that they hold something
-else (menus, adverts, forms, comments).  Sites also have such parts without saying so.  They
+else (menus, adverts, forms, comments), unless the main text is in them.  Sites also have such
+parts without saying so.  They
 show by repetition: every subtree is hashed, Spark counts on how many pages of the host each
 hash is found, and subtrees on most pages of a host are deleted.
 """
@@ -36,12 +37,18 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u "
     "var wbr".split()
 )
-#: Words in a class or id that say what an element holds.
+#: Elements that hold the main text where a page has them.
+MAIN = frozenset(("article", "main"))
+#: Whole classes, ids and roles that say what an element holds.  Parts of them say little: a
+#: "no-sidebar" is around the text, and an "entry-header" has its headline.
 NOT_TEXT = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|menu|nav\w*|newsletter|notice|"
-    r"popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
+    r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus(?:_thread)?|(?:site-|page-)?footer|gdpr|menu|nav\w*|"
+    r"newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget|"
+    r"(?:ads?|comments?|consent|cookies?|newsletter|related|share|social)[_-](?:area|articles|banner|bar|box|buttons|form|links|list|notice|popup|posts))"
+    r"(?:$|\s)",
     re.IGNORECASE,
 )
+HEADER = re.compile(r"(?:^|\s)(?:site-|page-)?header(?:$|\s)", re.IGNORECASE)
 #: An element that these begin ends an open one of the second kind, up to the third.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -62,6 +69,7 @@ class Element:
     name: str
     names: str = ""  # its class and id
     parts: list[Element | str] = field(default_factory=list)
+    kept: bool = False  # whatever its name and class say
 
     def digest(self, found: dict[int, Element]) -> int:
         """A hash of the subtree; ``found`` collects those of all its block elements."""
@@ -126,6 +134,9 @@ def _close_implied(open_elements: list[Element], name: str) -> None:
 
 def main_elements(root: Element) -> list[Element]:
     """The page's articles, or else its main element, or else all of it; without dropped parts."""
+    while wrappers := _wrappers(root):
+        for element in wrappers:
+            element.kept = True
     _drop(root, False)
     for name in ("article", "main"):
         if found := list(_outermost(root, name)):
@@ -133,6 +144,62 @@ def main_elements(root: Element) -> list[Element]:
     return [root]
 
 
+def _wrappers(root: Element) -> list[Element]:
+    """Outermost elements that would be dropped with the page's main text in them.
+
+    A form is around the page if it has an article or most of the text.  Other elements may
+    have articles that only point to other pages, or comments.  They count if no article is
+    left without them and theirs is longer than all that is left; then those like the one
+    with the longest article stay, and an aside or footer only if no class or id is to blame.
+    """
+    forms, others, reached = [], [], False
+    for part, goes in _visit(root):
+        if not goes:
+            reached = reached or part.name in MAIN and _size(part) > 0
+        elif part.name == "form":
+            forms.append(part)
+        elif articles := [e for e in _inside(part) if e.name in MAIN]:
+            others.append((part.name not in DROPPED, max((e.name == "main", _size(e)) for e in articles), part))
+    if forms:
+        left = _size(root)
+        if around := [f for f in forms if _size(f) > left or any(e.name in MAIN for e in _inside(f))]:
+            return around
+    if reached or not others:
+        return []
+    left = _size(root)
+    others = [o for o in others if o[1] > (False, left)]
+    first = max(others, key=lambda o: o[:2], default=None)
+    return [o[2] for o in others if (o[2].name, o[2].names) == (first[2].name, first[2].names)]
+
+
+def _visit(root: Element) -> Iterator[tuple[Element, bool]]:
+    """The elements inside ``root`` and whether they are dropped; not what is in dropped ones."""
+    stack = [(root, root.name == "article")]
+    while stack:
+        element, in_article = stack.pop()
+        for part in element.parts:
+            if not isinstance(part, str):
+                goes = _is_dropped(part, in_article)
+                yield part, goes
+                if not goes:
+                    stack.append((part, in_article or part.name == "article"))
+
+
+def _inside(root: Element) -> Iterator[Element]:
+    stack = [root]
+    while stack:
+        for part in stack.pop().parts:
+            if not isinstance(part, str):
+                yield part
+                stack.append(part)
+
+
+def _size(root: Element) -> int:
+    """Characters of text in ``root``, without white space around it and dropped parts."""
+    elements = [root, *(e for e, goes in _visit(root) if not goes)]
+    return sum(len(p.strip()) for e in elements for p in e.parts if isinstance(p, str))
+
+
 def _drop(element: Element, in_article: bool) -> None:
     in_article = in_article or element.name == "article"
     element.parts = [p for p in element.parts if isinstance(p, str) or not _is_dropped(p, in_article)]
@@ -142,10 +209,12 @@ def _drop(element: Element, in_article: bool) -> None:
 
 
 def _is_dropped(element: Element, in_article: bool) -> bool:
+    if element.kept:
+        return False
     if element.name in DROPPED or element.name == "header" and not in_article:
         return True
     return bool(element.names) and element.name not in ("article", "body", "main") and (
-        "hidden" in element.names.split() or bool(NOT_TEXT.search(element.names))
+        "hidden" in element.names.split() or bool(NOT_TEXT.search(element.names)) or not in_article and bool(HEADER.search(element.names))
     )
 
 

@@ -14,6 +14,18 @@ def test_main_text():
     assert page_text.main_text("<p>unclosed <b") == "unclosed <b"
 
 
+def test_wrappers_of_the_main_text_stay():
+    article = "<article><div class='entry-header'><h1>Head</h1></div><div class='elementor-widget'>Text</div></article>"
+    teasers = "<aside><article>Another page, with a long introduction</article></aside>"
+    comments = "<div id='comments' class='comments-area'><article>I like it</article></div>"
+    for around in ("div class='content no-sidebar'", "div class='site-content has-sidebar'", "form", "div class='widget'", "div class='sidebar'"):
+        page = f"<body><nav>Menu</nav><{around}>{article}{comments}</{around.split()[0]}>{teasers}</body>"
+        assert page_text.main_text(page) == "Head\nText", around
+    text = "<div><p>A page without an article.</p><p>It has two paragraphs.</p></div>"
+    assert page_text.main_text(f"<form><div id='menu'>Menu</div>{text}<select><option>a</select></form>") == "A page without an article.\nIt has two paragraphs."
+    assert page_text.main_text(f"{text}{teasers}<form>Your name</form>") == "A page without an article.\nIt has two paragraphs."
+
+
 def test_templates_of_a_host_go(spark):
     rows = [(i, "http://A.example/x", f"<div><div>Same on all pages</div><p>Own text {i}</p></div>", "x") for i in range(12)]
     rows += [(20, "http://b.example/", "<div>Same on all pages</div>", "x"), (21, None, None, "x"), (22, "", "", None)]
