@@ -1,6 +1,7 @@
 """Language identification with a bit-sliced Bloom filter of n-grams.
 
-Each row of the filter is a mask with one bit for each language.  The n-gram's hashes choose
+Each row of the filter has one bit for each language, in as many masks of 64 bits as the
+languages need.  The n-gram's hashes choose
 a few rows, and what these have in common are the languages that contain it.  A text gets, for
 each language, the number of its n-grams found there, less those expected by chance from how
 full that language's slice is.  The language with most wins.
@@ -55,21 +56,23 @@ def _within(offsets: np.ndarray, n: int) -> np.ndarray:
 @dataclass
 class LanguageFilter:
     languages: list[str]
-    masks: np.ndarray
+    masks: np.ndarray  # for each 64 languages, one of every row
 
     def __post_init__(self) -> None:
-        bits = np.uint64(1) << np.arange(len(self.languages), dtype=np.uint64)
+        filled = [np.mean(self.masks[i // 64] >> np.uint64(i % 64) & np.uint64(1)) for i in range(len(self.languages))]
         #: Chance that a language seems to contain an n-gram that it doesn't.
-        self.chance = np.array([np.mean(self.masks & b != 0) for b in bits]) ** PROBES
+        self.chance = np.array(filled) ** PROBES
 
     def count(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each text and language: n-grams found, corrected for chance."""
-        common = np.full(len(codes), ~np.uint64(0))
-        for rows in _rows_of(codes):
-            common &= self.masks[rows]
+        rows = list(_rows_of(codes))
         found = np.zeros((len(bounds) - 1, len(self.languages)))
         for i in range(len(self.languages)):
-            total = np.append(0, np.cumsum(common >> np.uint64(i) & np.uint64(1), dtype=np.int64))
+            if i % 64 == 0:
+                common = np.full(len(codes), ~np.uint64(0))
+                for at in rows:
+                    common &= self.masks[i // 64][at]
+            total = np.append(0, np.cumsum(common >> np.uint64(i % 64) & np.uint64(1), dtype=np.int64))
             found[:, i] = total[bounds[1:]] - total[bounds[:-1]]
         n = np.diff(bounds)[:, None]
         return np.maximum(0, (found - n * self.chance) / (1 - self.chance))
@@ -84,9 +87,9 @@ def _rows_of(codes: np.ndarray) -> Iterator[np.ndarray]:
 def train(docs: DataFrame, *, sample: int = SAMPLE) -> LanguageFilter:
     """A filter from the n-grams of ``docs`` (``doc_id``, ``text``, ``lang``).
 
-    About ``sample`` documents of each language are used, chosen by a hash of their id; they
-    bound what reaches the driver.  An n-gram belongs to the languages in whose documents it
-    is about as frequent as anywhere, which keeps out quotations.  At most 64 languages fit.
+    About ``sample`` documents of each language are used, chosen by a hash of their id.  An
+    n-gram belongs to the languages in whose documents it is about as frequent as anywhere,
+    which keeps out quotations.  Only the filter's masks reach the driver.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,22 +105,29 @@ def train(docs: DataFrame, *, sample: int = SAMPLE) -> LanguageFilter:
 
     known = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    if len(sizes) > 64:
-        raise ValueError("a filter holds at most 64 languages")
     if not sizes:
-        return LanguageFilter(["und"], np.zeros(ROWS, np.uint64))
+        return LanguageFilter(["und"], np.zeros((1, ROWS), np.uint64))
+    languages = sorted(sizes)
     part = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(ROWS * min(1, sample / n)))])
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROWS)) < part[F.col("lang")])
     counted = chosen.select("text", "lang").mapInArrow(read, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     documents = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, float(min(n, sample)))])
     frequent = counted.where(F.col("n") >= LEAST).withColumn("rate", F.col("n") / documents[F.col("lang")])
     highest = F.max("rate").over(Window.partitionBy("gram"))
-    rows = frequent.withColumn("highest", highest).where(F.col("rate") >= SHARE * F.col("highest")).select("lang", "gram").toArrow()
-    languages, masks = sorted(sizes), np.zeros(ROWS, np.uint64)
-    names, codes = rows.column("lang"), rows.column("gram").to_numpy().astype(np.uint64)
-    for i, lang in enumerate(languages):
-        for at in _rows_of(codes[pc.equal(names, lang).to_numpy()]):
-            masks[at] |= np.uint64(1) << np.uint64(i)
+    typical = frequent.withColumn("highest", highest).where(F.col("rate") >= SHARE * F.col("highest"))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The bit of each n-gram's language in the rows that the n-gram chooses."""
+        for batch in batches:
+            number = pc.index_in(batch.column("lang"), pa.array(languages)).to_numpy().astype(np.uint64)
+            group, bit = pa.array((number >> np.uint64(6)).astype(np.int32)), np.uint64(1) << (number & np.uint64(63))
+            for at in _rows_of(batch.column("gram").to_numpy().astype(np.uint64)):
+                yield pa.RecordBatch.from_arrays([group, pa.array(at), pa.array(bit.view(np.int64))], ["group", "at", "mask"])
+
+    marked = typical.select("lang", "gram").mapInArrow(mark, "group int, at bigint, mask bigint")
+    rows = marked.groupBy("group", "at").agg(F.bit_or("mask").alias("mask")).toArrow()
+    masks = np.zeros((-(-len(languages) // 64), ROWS), np.uint64)
+    masks[rows.column("group").to_numpy(), rows.column("at").to_numpy()] = rows.column("mask").to_numpy().view(np.uint64)
     return LanguageFilter(languages, masks)
 
 

@@ -242,3 +242,12 @@ def test_languages_on_held_out_documents(spark, data_dir, docs, empty):
     odd = {r["doc_id"]: r["lang_pred"] for r in language_id.identify(docs, found).collect()}
     assert [odd[i] for i in range(3)] == ["und"] * 3 and odd[3] in found.languages
     assert language_id.identify(empty, language_id.train(empty)).count() == 0
+
+
+def test_more_languages_than_a_mask_has_bits(spark):
+    rnd = random.Random(3)
+    words = {f"l{i:03}": ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(6)] for i in range(130)}
+    rows = [(i, " ".join(rnd.choices(w, k=60)), lang, "", 1, "", "") for i, (lang, w) in enumerate(words.items())]
+    known = spark.createDataFrame(rows, SCHEMA)
+    found = language_id.identify(known, language_id.train(known)).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {r[0]: r[2] for r in rows}
