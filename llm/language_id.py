@@ -34,8 +34,13 @@ _FOLD[IS_SPACE] = 32
 
 
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All n-grams as numbers, and for each text where its own begin (with the end as last)."""
-    data, offsets = text_bytes(texts)
+    """All n-grams as numbers, and for each text where its own begin (with the end as last).
+
+    A space before and after each text marks where its words end, and gives short texts n-grams.
+    """
+    space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    spaced = pc.binary_join_element_wise(space, texts.cast(pa.large_string()).fill_null(""), space, nothing)
+    data, offsets = text_bytes(spaced)
     n = max(0, len(data) - GRAM + 1)
     codes, folded = np.zeros(n, np.uint64), _FOLD[data]
     for k in range(GRAM):
@@ -57,6 +62,7 @@ def _within(offsets: np.ndarray, n: int) -> np.ndarray:
 class LanguageFilter:
     languages: list[str]
     masks: np.ndarray  # for each 64 languages, one of every row
+    usual: int = 0  # number of the most frequent language
 
     def __post_init__(self) -> None:
         filled = [np.mean(self.masks[i // 64] >> np.uint64(i % 64) & np.uint64(1)) for i in range(len(self.languages))]
@@ -128,14 +134,15 @@ def train(docs: DataFrame, *, sample: int = SAMPLE) -> LanguageFilter:
     rows = marked.groupBy("group", "at").agg(F.bit_or("mask").alias("mask")).toArrow()
     masks = np.zeros((-(-len(languages) // 64), ROWS), np.uint64)
     masks[rows.column("group").to_numpy(), rows.column("at").to_numpy()] = rows.column("mask").to_numpy().view(np.uint64)
-    return LanguageFilter(languages, masks)
+    return LanguageFilter(languages, masks, languages.index(max(languages, key=sizes.get)))
 
 
 def identify(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every row of ``docs``.
 
     The score is the winner's part of all n-grams found.  Null texts and texts without a
-    letter are ``und`` with the score 0; ties go to the first language by name.
+    letter are ``und`` with the score 0.  Ties go to the first language by name, and texts of
+    which no n-gram is found to the most frequent language, with the score 0.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +150,7 @@ def identify(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 found = languages.count(*grams(part.column("text")))
-                best = found.argmax(axis=1)
+                best = np.where(found.any(axis=1), found.argmax(axis=1), languages.usual)
                 score = found.max(axis=1) / np.maximum(found.sum(axis=1), 1e-9)
                 letters = pc.match_substring_regex(part.column("text"), LETTERS).fill_null(False).to_numpy(zero_copy_only=False)
                 lang = np.where(letters, names[best], "und")

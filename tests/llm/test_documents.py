@@ -251,3 +251,11 @@ def test_more_languages_than_a_mask_has_bits(spark):
     known = spark.createDataFrame(rows, SCHEMA)
     found = language_id.identify(known, language_id.train(known)).collect()
     assert {r["doc_id"]: r["lang_pred"] for r in found} == {r[0]: r[2] for r in rows}
+
+
+def test_languages_of_short_texts(spark):
+    rows = [(i, "aber und der weg " * 5, "aa", "", 1, "", "") for i in range(3)] + [(10 + i, "yes the way " * 5, "bb", "", 1, "", "") for i in range(5)]
+    known = spark.createDataFrame(rows, SCHEMA)
+    short = spark.createDataFrame([(0, "yes", None, "", 1, "", ""), (1, "der", None, "", 1, "", ""), (2, "q", None, "", 1, "", "")], SCHEMA)
+    found = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language_id.identify(short, language_id.train(known)).collect()}
+    assert found == {0: ("bb", 1.0), 1: ("aa", 1.0), 2: ("bb", 0.0)}
