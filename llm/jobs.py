@@ -20,6 +20,9 @@ from llm import (
     page_text,
     quality_model,
     quality_rules,
+    repeated_runs,
+    secret_scan,
+    target_sampling,
     token_counts,
     toxicity,
 )
@@ -98,3 +101,41 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = nearest_vectors.whole_vectors(_read(spark, folder, "embeddings"))
     return nearest_vectors.nearest(vectors, vectors.where(F.col("id") % 50 == 0))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Which quarter of the documents resembles the benchmark most, drawn by importance."""
+    return target_sampling.rank_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def digest_runs(docs: DataFrame) -> DataFrame:
+    """The number of runs, the longest run and digests of all runs and of the collapsed text."""
+    found = repeated_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each kind every document holds, and where."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.common_words(docs))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    def places(*kinds: str) -> Column:
+        return F.array_join(F.transform(of(*kinds), lambda s: F.concat_ws(":", s["kind"], s["begin"].cast("string"), s["end"].cast("string"))), ",")
+
+    fixed = ["assign", "access", "hex"]
+    counts = [F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in fixed]
+    return found.select("doc_id", *counts, F.sha2(places(*fixed), 256).alias("base_sha256"), places(*secret_scan.KINDS).alias("spans"))

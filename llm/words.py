@@ -18,6 +18,10 @@ BLOCK = 1 << 20  # bytes hashed at a time, which bounds the memory of the arrays
 SLICE = 4 << 20  # bytes of text handled together; a longer text is handled alone
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
+#: Each byte, A-Z as a-z.
+LOWER_CASE = np.arange(256, dtype=np.uint8)
+LOWER_CASE[65:91] += 32
+
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -94,6 +98,17 @@ class Words:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.first))
 
+    def strings(self, table: np.ndarray | None = None) -> pa.Array:
+        """The bytes of every word, each byte replaced by its entry in ``table`` if given."""
+        bounds = np.zeros(len(self.start) + 1, np.int64)
+        np.cumsum(self.end - self.start, out=bounds[1:])
+        inside = np.zeros(len(self.data) + 1, np.int8)
+        inside[self.start] += 1
+        inside[self.end] -= 1
+        data = self.data[np.cumsum(inside[:-1], dtype=np.int8).view(bool)]
+        data = data if table is None else table[data]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(self.start), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts and where each begins and ends; null counts as empty."""
@@ -104,10 +119,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """All words of ``texts``."""
+def split_words(texts: pa.Array, gap: np.ndarray = IS_SPACE) -> Words:
+    """All words of ``texts``; ``gap`` tells for each byte whether it separates words."""
     data, offsets = text_bytes(texts)
-    inside = ~IS_SPACE[data]
+    inside = ~gap[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
