@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crmlake.session import new_run_dir, write_table
 from llm.words import LOWER_CASE, slices, split_words
 
 MIN_GUESSES = 8.0  # decimal logarithm of the guesses from which on a value is a secret
@@ -153,6 +154,14 @@ def common_words(docs: DataFrame, *, text: str = "text", limit: int = COMMON_WOR
                 yield pa.RecordBatch.from_arrays([coded.field("values").cast(pa.large_string()).cast(pa.string()), coded.field("counts")], ["word", "n"])
 
     counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = write_table(counted, new_run_dir(docs.sparkSession, "common_words"))
+    # Only words of the most frequent size classes are sorted, so tasks send few others to the driver.
+    least, found = 1, 0
+    for digits, n in sorted(counted.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True):
+        least, found = 1 << (digits - 1), found + n
+        if found >= limit:
+            break
+    counted = counted.where(F.col("n") >= least)
     return {r["word"]: i for i, r in enumerate(counted.orderBy(F.desc("n"), "word").limit(limit).collect(), 1)}
 
 
