@@ -6,6 +6,10 @@ stored rows plus the batch, and only the buckets holding them are rewritten with
 dynamic partition overwrite.  Buckets without a touched key are never read back or
 rewritten, and a re-derived key gets exactly the rows a full rebuild would give, since
 version order, intervals and keys depend only on that key's rows.
+
+Beside each table lies a ledger of its merges.  A merge that stopped while it replaced
+buckets is finished by the next one, and a batch that has a name is merged only once,
+however often it is sent.
 """
 
 from __future__ import annotations
@@ -44,15 +48,15 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
 MERGE_SCHEMA = "merge_id string, copy string, state string"
 
 
-def _note_merge(spark: SparkSession, path: str, copy: str, state: str) -> None:
-    row = [(copy.rsplit("/", 1)[-1], copy, state)]
+def _note_merge(spark: SparkSession, path: str, merge_id: str, copy: str, state: str) -> None:
+    row = [(merge_id, copy, state)]
     spark.createDataFrame(row, MERGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}_merges")
 
 
-def _overwrite_buckets(spark: SparkSession, path: str, copy: str) -> None:
+def _overwrite_buckets(spark: SparkSession, path: str, merge_id: str, copy: str) -> None:
     writer = spark.read.parquet(copy).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(BUCKET).parquet(path)
-    _note_merge(spark, path, copy, "done")
+    _note_merge(spark, path, merge_id, copy, "done")
 
 
 def finish_interrupted_merge(spark: SparkSession, path: str) -> None:
@@ -64,17 +68,26 @@ def finish_interrupted_merge(spark: SparkSession, path: str) -> None:
     if path_exists(spark, f"{path}_merges"):
         notes = spark.read.schema(MERGE_SCHEMA).parquet(f"{path}_merges")
         for row in notes.groupBy("merge_id", "copy").agg(F.min("state").alias("state")).where("state = 'ready'").collect():
-            _overwrite_buckets(spark, path, row["copy"])
+            _overwrite_buckets(spark, path, row["merge_id"], row["copy"])
+
 
+def is_merged(spark: SparkSession, path: str, batch: str) -> bool:
+    """Whether the batch of that name is in the table at ``path``."""
+    if not path_exists(spark, f"{path}_merges"):
+        return False
+    notes = spark.read.schema(MERGE_SCHEMA).parquet(f"{path}_merges")
+    return bool(notes.where((F.col("merge_id") == batch) & (F.col("state") == "done")).take(1))
 
-def _replace_buckets(spark: SparkSession, path: str, rows: DataFrame, key: str, buckets: int) -> None:
+
+def _replace_buckets(spark: SparkSession, path: str, rows: DataFrame, key: str, buckets: int, batch: str | None) -> None:
     """Rewrite the buckets of ``rows`` in the table at ``path``; other buckets stay."""
     staged_path = new_run_dir(spark, "bucket_merge")
     rows.withColumn(BUCKET, bucket_of(key, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(
         staged_path
     )
-    _note_merge(spark, path, staged_path, "ready")
-    _overwrite_buckets(spark, path, staged_path)
+    merge_id = batch or staged_path.rsplit("/", 1)[-1]
+    _note_merge(spark, path, merge_id, staged_path, "ready")
+    _overwrite_buckets(spark, path, merge_id, staged_path)
 
 
 def _merge(
@@ -85,9 +98,12 @@ def _merge(
     rebuild,
     buckets: int,
     schema=None,
+    batch: str | None = None,
 ) -> DataFrame:
     finish_interrupted_merge(spark, path)
     reader = spark.read.schema(schema) if schema is not None else spark.read
+    if batch is not None and is_merged(spark, path, batch):
+        return reader.parquet(path).drop(BUCKET)
     stored = reader.parquet(path)
     touched_keys = new_rows.select(key).distinct()
     touched_buckets = touched_keys.select(bucket_of(key, buckets).alias(BUCKET)).distinct()
@@ -101,7 +117,7 @@ def _merge(
     rebuilt = rebuild(is_touched, new_rows)
     if not touched_keys.take(1):
         return reader.parquet(path).drop(BUCKET)
-    _replace_buckets(spark, path, kept.unionByName(rebuilt), key, buckets)
+    _replace_buckets(spark, path, kept.unionByName(rebuilt), key, buckets, batch)
     return read_bucketed(spark, path)
 
 
@@ -110,10 +126,14 @@ def merge_deal_history(
     path: str,
     raw_batch: DataFrame,
     *,
+    batch: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
     threshold: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Upsert a batch of raw deal changes into the stored deal history at ``path``."""
+    """Upsert a batch of raw deal changes into the stored deal history at ``path``.
+
+    A ``batch`` with a name that was merged before changes nothing.
+    """
     events = marts.deal_events(stg_deal_changes(raw_batch))
 
     def rebuild(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -122,7 +142,7 @@ def merge_deal_history(
                    threshold=threshold)
         return out.select(*marts.DEAL_HISTORY_COLUMNS)
 
-    return _merge(spark, path, events, "deal_id", rebuild, buckets, history_schema(spark))
+    return _merge(spark, path, events, "deal_id", rebuild, buckets, history_schema(spark), batch)
 
 
 def history_schema(spark: SparkSession):
@@ -139,6 +159,7 @@ def merge_users(
     path: str,
     raw_batch: DataFrame,
     *,
+    batch: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
     threshold: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
@@ -154,7 +175,7 @@ def merge_users(
         return out.select("user_snapshot_sk", "user_id", "user_name", "email", "valid_from", "valid_to",
                           "is_current")
 
-    return _merge(spark, path, versions, "user_id", rebuild, buckets)
+    return _merge(spark, path, versions, "user_id", rebuild, buckets, batch=batch)
 
 
 # Columns kept beside the activity fact so running counts can be re-derived per user.
@@ -213,6 +234,7 @@ def add_activities(
     path: str,
     new_state_rows: DataFrame,
     *,
+    batch: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
     threshold: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
@@ -225,52 +247,4 @@ def add_activities(
     def rebuild(old: DataFrame, new: DataFrame) -> DataFrame:
         return _recount(old.select(*new.columns).unionByName(new), threshold)
 
-    return _merge(spark, path, new_state_rows, "user_id", rebuild, buckets)
-
-
-def seed_change_log(spark: SparkSession, path: str, log_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Copy the events of the history stored at ``path`` into a new log, as a batch before all others."""
-    stored = spark.read.schema(history_schema(spark)).parquet(path).drop(BUCKET)
-    events = stored.drop("deal_snapshot_sk", "valid_to", "is_current")
-    rows = events.withColumns({"batch_id": F.lit(-1), BUCKET: bucket_of("deal_id", buckets)})
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET, "batch_id").parquet(log_path)
-
-
-def merge_logged_deal_changes(
-    spark: SparkSession,
-    path: str,
-    log_path: str,
-    raw_batch: DataFrame,
-    batch_id: int,
-    *,
-    buckets: int = DEFAULT_BUCKETS,
-    threshold: int = DEFAULT_HOT_KEY_ROWS,
-) -> DataFrame:
-    """Idempotent upsert for streams: log the batch, rebuild touched deals from the log.
-
-    The batch's staged events are written to ``log_path`` under its batch id (replaced
-    if the batch is replayed), and each touched deal's versions are rebuilt from all of
-    its logged events, so running the same batch twice leaves the same table.
-    """
-    events = marts.deal_events(stg_deal_changes(raw_batch))
-    (
-        events.withColumns({"batch_id": F.lit(batch_id), BUCKET: bucket_of("deal_id", buckets)})
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET, "batch_id")
-        .parquet(log_path)
-    )
-    log = spark.read.parquet(log_path)
-
-    def rebuild(_old: DataFrame, new: DataFrame) -> DataFrame:
-        touched = new.select("deal_id").distinct()
-        touched_buckets = touched.select(bucket_of("deal_id", buckets).alias(BUCKET)).distinct()
-        logged = log.join(F.broadcast(touched_buckets), BUCKET, "left_semi").join(
-            touched.withColumnRenamed("deal_id", "_k"), F.col("deal_id").eqNullSafe(F.col("_k")), "left_semi"
-        )
-        versions = logged.select(*new.columns)
-        out = scd2(versions, "deal_id", "valid_from", marts.deal_history_order()[1:], "deal_snapshot_sk",
-                   threshold=threshold)
-        return out.select(*marts.DEAL_HISTORY_COLUMNS)
-
-    return _merge(spark, path, events, "deal_id", rebuild, buckets, history_schema(spark))
+    return _merge(spark, path, new_state_rows, "user_id", rebuild, buckets, batch=batch)

@@ -4,8 +4,8 @@ Every job keeps its progress in a checkpoint folder, so a stopped job resumes wh
 left off: a file is landed once, a row is counted once.  Aggregating jobs keep their
 state in the state store and publish the full result to a table on every trigger with
 an overwrite, which is idempotent if a trigger is replayed.  The deal-history upsert
-logs each micro-batch under its batch id and rebuilds the touched deals from the log,
-so replaying a batch after a failure gives the same table.
+names each micro-batch in the table's ledger of merges, so a batch that is replayed after
+a failure is merged once.
 
 Each ``start_*`` function returns the running ``StreamingQuery``; with ``once=True``
 it processes what has arrived and stops (``availableNow``).
@@ -183,7 +183,6 @@ def start_deal_history_upsert(
     spark: SparkSession,
     source: str,
     history_path: str,
-    log_path: str,
     checkpoint: str,
     *,
     once: bool = True,
@@ -192,17 +191,18 @@ def start_deal_history_upsert(
 ) -> StreamingQuery:
     """Merge every arriving batch of raw deal changes into the stored deal history.
 
-    A history that is there before the first start is kept: its events begin the log.
+    The stored history is all that a merge starts from, so a history that was there before and
+    batches that other jobs merge in between are kept.
     """
     raw = read_raw_stream(spark, source, "deal_changes", files_per_trigger)
-    empty = marts.dim_deal_history(stg_deal_changes(spark.createDataFrame([], raw_schema("deal_changes"))))
     if not path_exists(spark, history_path):
+        empty = marts.dim_deal_history(stg_deal_changes(spark.createDataFrame([], raw_schema("deal_changes"))))
         incremental.write_bucketed(empty, history_path, "deal_id", buckets)
-    elif not path_exists(spark, log_path):
-        incremental.seed_change_log(spark, history_path, log_path, buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_logged_deal_changes(spark, history_path, log_path, batch, batch_id, buckets=buckets)
+        # The checkpoint's own id: batch numbers begin again with every new checkpoint.
+        stream = spark.read.text(f"{checkpoint}/metadata").first()[0]
+        incremental.merge_deal_history(spark, history_path, batch, batch=f"{stream}-{batch_id}", buckets=buckets)
 
     writer = raw.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()

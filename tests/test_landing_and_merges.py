@@ -78,7 +78,38 @@ def test_a_stream_keeps_the_history_that_was_stored_before(spark, scratch):
     incremental.write_bucketed(stored, f"{scratch}/history", "deal_id", 4)
     changes(spark, LATER).coalesce(1).write.parquet(f"{scratch}/in")
     for _ in range(2):
-        streams.start_deal_history_upsert(spark, f"{scratch}/in", f"{scratch}/history", f"{scratch}/log", f"{scratch}/ckpt", buckets=4).awaitTermination()
+        streams.start_deal_history_upsert(spark, f"{scratch}/in", f"{scratch}/history", f"{scratch}/ckpt", buckets=4).awaitTermination()
+    assert spark_rows(incremental.read_bucketed(spark, f"{scratch}/history").select(rebuilt.columns)) == spark_rows(rebuilt)
+
+
+def test_a_stream_keeps_what_other_merges_add_in_between(spark, scratch):
+    more, last = [("1", "2025-01-04T00:00:00", "stage_id", "7")], [("1", "2025-01-09T00:00:00", "stage_id", "8")]
+    rebuilt = marts.dim_deal_history(staging.stg_deal_changes(changes(spark, EARLIER + LATER + more + last)))
+    run = lambda: streams.start_deal_history_upsert(spark, f"{scratch}/in", f"{scratch}/history", f"{scratch}/ckpt", buckets=4).awaitTermination()
+    changes(spark, EARLIER + LATER).coalesce(1).write.parquet(f"{scratch}/in")
+    run()
+    for _ in range(2):
+        incremental.merge_deal_history(spark, f"{scratch}/history", changes(spark, more), batch="monday", buckets=4)
+    changes(spark, last).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    run()
+    assert spark_rows(incremental.read_bucketed(spark, f"{scratch}/history").select(rebuilt.columns)) == spark_rows(rebuilt)
+
+
+def test_a_replayed_stream_batch_is_merged_once(spark, scratch, monkeypatch):
+    """The stream stops after its merge, before it notes the batch as processed."""
+    changes(spark, EARLIER).coalesce(1).write.parquet(f"{scratch}/in")
+    rebuilt = marts.dim_deal_history(staging.stg_deal_changes(changes(spark, EARLIER)))
+    run = lambda: streams.start_deal_history_upsert(spark, f"{scratch}/in", f"{scratch}/history", f"{scratch}/ckpt", buckets=4).awaitTermination()
+    merge = incremental.merge_deal_history
+    with monkeypatch.context() as m:
+        def stop_after(*a, **b):
+            merge(*a, **b)
+            raise RuntimeError("stopped")
+
+        m.setattr(incremental, "merge_deal_history", stop_after)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    run()
     assert spark_rows(incremental.read_bucketed(spark, f"{scratch}/history").select(rebuilt.columns)) == spark_rows(rebuilt)
 
 
