@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+OFFSET = r"(?<=T.{8,30})[+-][0-9]{2}:[0-9]{2}\z"
 DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 COMPACT = r"^[0-9]{8}([0-9]{6})?\z"
 EPOCH_SECONDS = r"^[0-9]{9,10}\z"
@@ -34,90 +35,35 @@ RFC_1123 = r"^[A-Z][a-z]{2}, [0-9]{2} [A-Z][a-z]{2} [0-9]{4} [0-9]{2}:[0-9]{2}:[
 MONTH_ABBREVIATIONS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 
 
-def _digits(text: Column, pos: int, length: int) -> Column:
-    return F.substring(text, pos, length).cast("int")
-
-
-def _assemble(year, month, day, hour=None, minute=None, second=None) -> Column:
-    zero = F.lit(0)
-    return F.try_make_timestamp_ntz(
-        year,
-        month,
-        day,
-        zero if hour is None else hour,
-        zero if minute is None else minute,
-        zero if second is None else F.when(second < 60, second),
-    )
-
-
 def parse_timestamp(raw: Column | str) -> Column:
-    """Parse CRM time text to a UTC ``timestamp_ntz``; NULL when no form matches."""
+    """Parse CRM time text to a UTC ``timestamp_ntz``; NULL when no form matches.
+
+    Every form but epoch seconds is rearranged to ``yyyy-MM-dd HH:mm:ss``, so one cast does the
+    parsing.  That keeps the generated code small enough for the JVM to compile it.
+    """
     text = F.trim(F.col(raw) if isinstance(raw, str) else raw)
 
-    iso_date = _assemble(_digits(text, 1, 4), _digits(text, 6, 2), _digits(text, 9, 2))
-    iso_local = _assemble(
-        _digits(text, 1, 4),
-        _digits(text, 6, 2),
-        _digits(text, 9, 2),
-        _digits(text, 12, 2),
-        _digits(text, 15, 2),
-        _digits(text, 18, 2),
-    )
-    tail = F.substring(text, -6, 6)
-    offset_seconds = F.when(
-        tail.rlike(r"^[+-][0-9]{2}:[0-9]{2}\z"),
-        F.when(F.substring(tail, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (_digits(tail, 2, 2) * 3600 + _digits(tail, 5, 2) * 60),
-    ).otherwise(F.lit(0))
-    iso_date_time = F.timestamp_add("SECOND", -offset_seconds, iso_local)
-
-    day_first = _assemble(
-        _digits(text, 7, 4),
-        _digits(text, 4, 2),
-        _digits(text, 1, 2),
-        F.when(F.length(text) > 10, _digits(text, 12, 2)),
-        F.when(F.length(text) > 10, _digits(text, 15, 2)),
-        F.when(F.length(text) > 10, _digits(text, 18, 2)),
-    )
-    day_first = F.when(F.length(text) == 10, _assemble(
-        _digits(text, 7, 4), _digits(text, 4, 2), _digits(text, 1, 2)
-    )).otherwise(day_first)
-
-    compact = F.when(
-        F.length(text) == 8,
-        _assemble(_digits(text, 1, 4), _digits(text, 5, 2), _digits(text, 7, 2)),
-    ).otherwise(
-        _assemble(
-            _digits(text, 1, 4),
-            _digits(text, 5, 2),
-            _digits(text, 7, 2),
-            _digits(text, 9, 2),
-            _digits(text, 11, 2),
-            _digits(text, 13, 2),
-        )
-    )
+    def part(position: int, length: int) -> Column:
+        return F.substring(text, position, length)
 
-    epoch = F.timestamp_add(
-        "SECOND", text.cast("long"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    )
+    def joined(year: Column, month: Column, day: Column, time: Column) -> Column:
+        return F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), time)
 
-    month = F.floor((F.instr(F.lit(MONTH_ABBREVIATIONS), F.substring(text, 9, 3)) + 2) / 3).cast("int")
-    rfc = _assemble(
-        _digits(text, 13, 4),
-        month,
-        _digits(text, 6, 2),
-        _digits(text, 18, 2),
-        _digits(text, 21, 2),
-        _digits(text, 24, 2),
+    compact_time = F.when(F.length(text) == 14, F.concat_ws(":", part(9, 2), part(11, 2), part(13, 2))).otherwise("")
+    month = F.floor((F.instr(F.lit(MONTH_ABBREVIATIONS), part(9, 3)) + 2) / 3).cast("string")
+    plain = (
+        F.when(text.rlike(ISO_DATE_TIME) | text.rlike(ISO_DATE), part(1, 19))
+        .when(text.rlike(DAY_FIRST), joined(part(7, 4), part(4, 2), part(1, 2), part(12, 8)))
+        .when(text.rlike(COMPACT), joined(part(1, 4), part(5, 2), part(7, 2), compact_time))
+        .when(text.rlike(RFC_1123), joined(part(13, 4), month, part(6, 2), part(18, 8)))
     )
-
-    return (
-        F.when(text.rlike(ISO_DATE_TIME), iso_date_time)
-        .when(text.rlike(ISO_DATE), iso_date)
-        .when(text.rlike(DAY_FIRST), day_first)
-        .when(text.rlike(EPOCH_SECONDS), epoch)
-        .when(text.rlike(COMPACT), compact)
-        .when(text.rlike(RFC_1123), rfc)
+    offset = F.regexp_extract(text, OFFSET, 0)
+    seconds = F.when(F.length(offset) > 0, F.concat(F.substring(offset, 1, 1), F.lit("1")).cast("int") * (
+        F.substring(offset, 2, 2).cast("int") * 3600 + F.substring(offset, 5, 2).cast("int") * 60
+    )).otherwise(0)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(text.rlike(EPOCH_SECONDS), F.timestamp_add("SECOND", text.cast("long"), epoch)).otherwise(
+        F.timestamp_add("SECOND", -seconds, plain.try_cast("timestamp_ntz"))
     )
 
 

@@ -24,11 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmlake.functions.values import surrogate_key
-from crmlake.operators.lookup import checked_broadcast
+from crmlake.operators.lookup import MAX_BROADCAST_ROWS, checked_broadcast
 from crmlake.operators.running import DEFAULT_HOT_KEY_ROWS, forward_fill, hot_keys, next_value, ordered_scan
 
 # Groups that facts without a key are dealt to.
 UNKEYED_PARTS = 4096
+# An entity with more versions isn't joined as one row.
+MAX_VERSIONS = 1000
 
 
 def scd2(
@@ -153,7 +155,50 @@ def interval_or_current_join(
 
     One output row per fact and matching version; a fact without any gets one row of
     NULLs.  ``carry`` should include ``valid_from`` when callers need to order rows.
+
+    Where no entity has more than ``MAX_VERSIONS`` versions, each is joined as one row that
+    holds them all: facts are not sorted and, beside a small dimension, not shuffled.  Longer
+    histories take the as-of merge of ``point_in_time_join``.
     """
+    keyed = versions.where(F.col(version_key).isNotNull())
+    sizes = keyed.groupBy(version_key).count().agg(F.max("count").alias("longest"), F.sum("count").alias("rows")).first()
+    if (sizes["longest"] or 0) > MAX_VERSIONS:
+        return _merge_interval_or_current(
+            facts, versions, fact_key=fact_key, fact_time=fact_time, version_key=version_key, carry=carry, prefix=prefix, keys_from=keys_from, threshold=threshold
+        )
+    version = F.struct("valid_from", "valid_to", F.struct(*carry).alias("carried"))
+    entities = keyed.groupBy(F.col(version_key).cast(facts.schema[fact_key].dataType).alias("_ioc_key")).agg(
+        F.collect_list(version).alias("_ioc_versions")
+    )
+    if (sizes["rows"] or 0) <= MAX_BROADCAST_ROWS:
+        joined = facts.join(F.broadcast(entities), F.col(fact_key) == F.col("_ioc_key"), "left")
+    else:
+        # Facts without a key match nothing, so their time may spread them over all tasks.
+        part = F.when(F.col(fact_key).isNull(), F.pmod(F.xxhash64(fact_time), F.lit(UNKEYED_PARTS))).otherwise(0)
+        joined = facts.withColumn("_ioc_part", part.cast("int")).join(
+            entities.withColumn("_ioc_zero", F.lit(0)),
+            (F.col(fact_key) == F.col("_ioc_key")) & (F.col("_ioc_part") == F.col("_ioc_zero")),
+            "left",
+        )
+    time = F.col(fact_time)
+    matches = F.filter("_ioc_versions", lambda v: v["valid_to"].isNull() | ((v["valid_from"] <= time) & (time < v["valid_to"])))
+    exploded = joined.select(*facts.columns, F.explode_outer(F.transform(matches, lambda v: v["carried"])).alias("_ioc_m"))
+    return exploded.select(*facts.columns, *[F.col(f"_ioc_m.{c}").alias(prefix + c) for c in carry])
+
+
+def _merge_interval_or_current(
+    facts: DataFrame,
+    versions: DataFrame,
+    *,
+    fact_key: str,
+    fact_time: str,
+    version_key: str,
+    carry: list[str],
+    prefix: str = "",
+    keys_from: DataFrame | None = None,
+    threshold: int = DEFAULT_HOT_KEY_ROWS,
+) -> DataFrame:
+    """``interval_or_current_join`` for entities with long histories, by an as-of merge."""
     wanted = list(dict.fromkeys(carry + ["valid_to"]))
     pit = point_in_time_join(
         facts,

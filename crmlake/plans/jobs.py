@@ -136,12 +136,12 @@ def build_fact_deals_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_quality_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_violations(_wh(spark, folder, "quality_violations").staged())
+    return quality.quality_violations(_wh(spark, folder, "quality_violations").store_staging())
 
 
 def report_quality(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder, "quality_report")
-    return wh.store("quality_report", quality.quality_report(wh.staged()))
+    return wh.store("quality_report", quality.quality_report(wh.store_staging()))
 
 
 def report_duplicate_activity_ids(spark: SparkSession, folder: str) -> DataFrame:

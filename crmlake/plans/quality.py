@@ -55,18 +55,24 @@ def quality_violations(staged: dict[str, DataFrame]) -> DataFrame:
 
 
 def quality_report(staged: dict[str, DataFrame]) -> DataFrame:
-    """One row per check with its failure count; ``passed`` when it is 0."""
-    violations = quality_violations(staged)
-    counted = violations.groupBy("table_name", "column_name", "check_name").agg(
-        F.count(F.lit(1)).alias("failures")
-    )
-    spark = violations.sparkSession
-    checks = spark.createDataFrame(CHECKS, "table_name string, column_name string, check_name string")
-    report = checks.join(counted, ["table_name", "column_name", "check_name"], "left")
-    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
-    return report.select(
-        "table_name", "column_name", "check_name", failures.alias("failures"), (failures == 0).alias("passed")
-    )
+    """One row per check with its failure count; ``passed`` when it is 0.
+
+    The ``not_null`` checks of a table are counted in one pass over it.
+    """
+    users = staged["stg_users"]
+    counted = None
+    for table in dict.fromkeys(t for t, _, _ in CHECKS):
+        columns = [c for t, c, check in CHECKS if t == table and check == "not_null"]
+        nulls = staged[table].agg(*(F.count_if(F.col(c).isNull()).alias(c) for c in columns))
+        names = F.array(*(F.struct(F.lit(c).alias("column_name"), F.lit("not_null").alias("check_name"), F.col(c).alias("failures")) for c in columns))
+        parts = [nulls.select(F.inline(names))]
+        for _, column, check in (c for c in CHECKS if c[0] == table and c[2] != "not_null"):
+            rows = check_unique(staged[table], column) if check == "unique" else check_relationships(staged[table], column, users, "user_id")
+            parts.append(rows.agg(F.count("*").alias("failures")).select(F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), "failures"))
+        for part in parts:
+            part = part.select(F.lit(table).alias("table_name"), "column_name", "check_name", F.col("failures").cast("bigint"))
+            counted = part if counted is None else counted.unionByName(part)
+    return counted.withColumn("passed", F.col("failures") == 0)
 
 
 def duplicate_activity_ids(stg_activities: DataFrame) -> DataFrame:

@@ -136,9 +136,8 @@ def build_warehouse(
     run_dir = f"{root}/runs/{run_id}"
     raw_tables = {t: spark.read.parquet(f"{raw_root}/{t}") for t in EXPORTS}
     wh = Warehouse(spark, raw_root, run_dir, raw_tables=raw_tables)
-    staged = {}
+    staged = wh.store_staging()
     for name in STAGING_TABLES:
-        staged[name] = wh.store(name, getattr(wh, name))
         report.append(("staging", name, "written", staged[name].count()))
     checks = write_table(quality.quality_report(staged), f"{run_dir}/quality_report")
     passed = checks.where(~F.col("passed")).limit(1).count() == 0
@@ -148,14 +147,7 @@ def build_warehouse(
         return spark.createDataFrame(report, REPORT_SCHEMA)
 
     stored = Warehouse(spark, raw_root, run_dir, stored=staged)
-    built = {
-        "dim_activity_types": stored.store("dim_activity_types", stored.dim_activity_types()),
-        "dim_fields": stored.store("dim_fields", stored.dim_fields()),
-        "dim_lost_reasons": stored.store("dim_lost_reasons", stored.dim_lost_reasons()),
-        "dim_stages": stored.store("dim_stages", stored.dim_stages()),
-        "dim_users": stored.dim_users(),
-        "dim_deal_history": stored.dim_deal_history(),
-    }
+    built = stored.store_dimensions(*(t for t in MART_TABLES if t.startswith("dim_")))
     built["fact_activities"] = stored.store(
         "fact_activities",
         marts.sorted_fact_activities(

@@ -8,6 +8,7 @@ each is computed a single time and later plans start from stored files.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +93,19 @@ class Warehouse:
             "stg_fields": self.stg_fields,
         }
 
+    def store_staging(self) -> dict[str, DataFrame]:
+        """The staging tables, written to this run's folder and read from there."""
+        return self._store_together({name: lambda name=name, df=df: self.store(name, df) for name, df in self.staged().items()})
+
+    def _store_together(self, builds: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Run independent writes at the same time; small tables then don't wait for large ones."""
+        with ThreadPoolExecutor(len(builds)) as pool:
+            return dict(zip(builds, pool.map(lambda build: build(), builds.values())))
+
+    def store_dimensions(self, *names: str) -> dict[str, DataFrame]:
+        """The named dimensions, written to this run's folder unless they are stored."""
+        return self._store_together({name: lambda name=name: self.store(name, getattr(self, name)()) for name in names})
+
     # dimensions, stored on first use
     def dim_activity_types(self) -> DataFrame:
         return self._stored_or("dim_activity_types", lambda: marts.dim_activity_types(self.stg_activity_types))
@@ -141,22 +155,24 @@ class Warehouse:
         )
 
     def fact_activities(self, user_match: str = "interval_or_current") -> DataFrame:
+        dims = self.store_dimensions("dim_deal_history", "dim_users", "dim_activity_types")
         return marts.fact_activities(
             self.stg_activities,
-            self.dim_users(),
-            self.dim_deal_history(),
-            self.dim_activity_types(),
+            dims["dim_users"],
+            dims["dim_deal_history"],
+            dims["dim_activity_types"],
             user_match=user_match,
             threshold=self.threshold,
         )
 
     def fact_deals(self, user_match: str = "interval_or_current") -> DataFrame:
+        dims = self.store_dimensions("dim_deal_history", "dim_users", "dim_fields", "dim_stages", "dim_lost_reasons")
         return marts.fact_deals(
-            self.dim_deal_history(),
-            self.dim_fields(),
-            self.dim_users(),
-            self.dim_stages(),
-            self.dim_lost_reasons(),
+            dims["dim_deal_history"],
+            dims["dim_fields"],
+            dims["dim_users"],
+            dims["dim_stages"],
+            dims["dim_lost_reasons"],
             user_match=user_match,
             threshold=self.threshold,
         )

@@ -40,13 +40,22 @@ def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return as_raw(spark.read.parquet(f"{folder}/{table}.parquet"), table)
 
 
+def has_broken_lines(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether a quoted cell of a CSV export goes on in the next line.
+
+    Such a cell leaves a line with an odd number of quotes.
+    """
+    quotes = F.length(F.regexp_replace("value", '[^"]+', ""))
+    return bool(spark.read.text(path).where(quotes % 2 == 1).take(1))
+
+
 def read_csv_export(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
     """Read one CSV export with a header, every value kept as written.
 
     Quotes are doubled inside quoted cells (``escape='"'``), outer spaces are kept,
     an empty cell is NULL and columns bind by header name.  Quoted cells may hold line
-    breaks, so each file is read by one task; large exports come as several files.  A
-    missing file raises.
+    breaks; only an export that has any is read with one task for each file, others are
+    split over tasks.  A missing file raises.
     """
     df = (
         spark.read.option("header", True)
@@ -55,7 +64,7 @@ def read_csv_export(spark: SparkSession, path: str | list[str], table: str) -> D
         .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
         .option("enforceSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", has_broken_lines(spark, path))
         .option("mode", "FAILFAST")
         .csv(path)
     )

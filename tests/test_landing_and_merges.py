@@ -63,6 +63,22 @@ def test_quoted_line_breaks_and_other_column_orders(spark, scratch, tmp_path):
         read_csv_export(spark, str(tmp_path / "missing.csv"), "activity")
 
 
+def test_exports_are_split_unless_a_quoted_cell_has_a_line_break(spark, tmp_path):
+    head, row = "deal_id,change_time,changed_field_key,new_value\n", '1,2025-01-02,title,"a ""b"", c"\n'
+    (tmp_path / "plain.csv").write_text(head + row * 5000)
+    (tmp_path / "broken.csv").write_text(head + row * 5000 + '2,2025-01-02,notes,"two\nlines"\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        plain, broken = (read_csv_export(spark, str(tmp_path / f"{name}.csv"), "deal_changes") for name in ("plain", "broken"))
+        assert plain.rdd.getNumPartitions() > 4
+        assert {tuple(r) for r in plain.collect()} == {("1", "2025-01-02", "title", 'a "b", c')}
+        assert plain.count() == 5000 and broken.count() == 5001
+        assert broken.where("deal_id = 2").first()["new_value"] == "two\nlines"
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_reset_leaves_six_empty_tables(spark, scratch):
     write_raw(changes(spark, [("1", "2025-01-01", "stage_id", "1")] * 2), f"{scratch}/deal_changes", "deal_changes")
     assert sorted(map(tuple, reset_raw(spark, scratch).collect())) == sorted((t, 2 if t == "deal_changes" else 0, 0) for t in EXPORTS)
