@@ -1,17 +1,21 @@
 """The main text of web pages, without what a site repeats on its pages.
 
-A page is read into a tree of elements.  Its text comes from the article where it has one,
-else from the whole body, without elements whose name or class says that they hold something
-else (menus, adverts, forms, comments), unless the main text is in them.  Sites also have such
-parts without saying so.  They
-show by repetition: every subtree is hashed, Spark counts on how many pages of the host each
-hash is found, and subtrees on most pages of a host are deleted.
+A page is read into a tree of elements.  What a site repeats shows by repetition: every
+subtree is hashed, Spark counts on how many pages of the host each hash is found, and subtrees
+on most pages of a host are deleted.  The text then comes from the article where the page has
+one, else from the whole body, without elements whose name or class says that they hold
+something else (menus, adverts, forms, comments), unless the main text is in them.
+
+Pages may be nested to any depth and broken in any way; reading them takes time in proportion
+to their length.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -59,8 +63,11 @@ IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
 }
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
-_NAMED = re.compile(r"(?:^|\s)(class|id|role|hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
+_START = re.compile(r"<(?:[!?]|/?[a-zA-Z])")
+#: A quote begins a value only after an equals sign; elsewhere it is a character like others.
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^>])*+)>", re.DOTALL)
+_ATTRIBUTE = re.compile(r"([^\s=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+_NAMED = re.compile(r"class|id|role|hidden", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
 
@@ -71,27 +78,39 @@ class Element:
     parts: list[Element | str] = field(default_factory=list)
     kept: bool = False  # whatever its name and class say
 
-    def digest(self, found: dict[int, Element]) -> int:
-        """A hash of the subtree; ``found`` collects those of all its block elements."""
-        parts = tuple(_SPACE.sub(" ", p) if isinstance(p, str) else p.digest(found) for p in self.parts)
-        key = _stable_hash((self.name, self.names, parts))
-        if self.name not in INLINE:
-            found[key] = self
-        return key
+    def digests(self) -> dict[int, list[Element]]:
+        """The block elements of the subtree by a hash of their content."""
+        order, stack = [], [self]
+        while stack:
+            order.append(element := stack.pop())
+            stack += [p for p in element.parts if not isinstance(p, str)]
+        keys: dict[int, int] = {}
+        found: dict[int, list[Element]] = {}
+        for element in reversed(order):  # parts before what holds them
+            parts = tuple(_SPACE.sub(" ", p) if isinstance(p, str) else keys[id(p)] for p in element.parts)
+            keys[id(element)] = key = _stable_hash((element.name, element.names, parts))
+            if element.name not in INLINE:
+                found.setdefault(key, []).append(element)
+        return found
 
 
 def _stable_hash(parts: tuple) -> int:
-    import hashlib
-
     return int.from_bytes(hashlib.blake2b(repr(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
 def parse(page: str) -> Element:
     """The tree of a page; missing end tags are added where HTML implies them."""
     root = Element("html")
-    open_elements, at = [root], 0
+    open_elements, names, at = [root], Counter(), 0
+
+    def close(i: int) -> None:
+        names.subtract(e.name for e in open_elements[i:])
+        del open_elements[i:]
+
     while True:
-        tag = _TAG.search(page, at)
+        start = _START.search(page, at)
+        tag = _TAG.match(page, start.start()) if start else None
+        # A tag without an end is text, and so is all that follows it.
         text = page[at : tag.start() if tag else len(page)]
         if text:
             open_elements[-1].parts.append(html.unescape(text))
@@ -101,35 +120,45 @@ def parse(page: str) -> Element:
         if not name:
             continue
         if tag[1]:
-            for i in range(len(open_elements) - 1, 0, -1):
-                if open_elements[i].name == name:
-                    del open_elements[i:]
-                    break
+            if names[name] > 0:
+                close(next(i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].name == name))
             continue
-        _close_implied(open_elements, name)
-        attributes = [(k.lower(), a or b or c) for k, a, b, c in _NAMED.findall(tag[3])] if tag[3] else []
-        element = Element(name, " ".join("hidden" if k == "hidden" else v for k, v in attributes))
+        if (i := _implied_end(open_elements, names, name)) is not None:
+            close(i)
+        element = Element(name, _names_of(tag[3]))
         open_elements[-1].parts.append(element)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID and not tag[3].endswith("/"):
             open_elements.append(element)
+            names[name] += 1
 
 
-def _close_implied(open_elements: list[Element], name: str) -> None:
+def _names_of(attributes: str) -> str:
+    """The class, id and role of an element, and whether it is hidden."""
+    if not _NAMED.search(attributes):
+        return ""
+    found = ((k.lower(), a or b or c) for k, a, b, c in _ATTRIBUTE.findall(attributes))
+    return " ".join("hidden" if k == "hidden" else v for k, v in found if k in ("class", "id", "role", "hidden"))
+
+
+def _implied_end(open_elements: list[Element], names: Counter, name: str) -> int | None:
+    """Which open element ends where an element of this name begins."""
     if name in IMPLIED_ENDS:
         closed, limit = IMPLIED_ENDS[name]
     elif name not in INLINE:
         closed, limit = {"p"}, {"article", "body", "div", "section", "main", "td", "li", "blockquote", "button"}
     else:
-        return
+        return None
+    if not any(names[c] > 0 for c in closed):
+        return None
     for i in range(len(open_elements) - 1, 0, -1):
         if open_elements[i].name in closed:
-            del open_elements[i:]
-            return
+            return i
         if open_elements[i].name in limit:
-            return
+            return None
+    return None
 
 
 def main_elements(root: Element) -> list[Element]:
@@ -137,7 +166,7 @@ def main_elements(root: Element) -> list[Element]:
     while wrappers := _wrappers(root):
         for element in wrappers:
             element.kept = True
-    _drop(root, False)
+    _drop(root)
     for name in ("article", "main"):
         if found := list(_outermost(root, name)):
             return found
@@ -200,12 +229,12 @@ def _size(root: Element) -> int:
     return sum(len(p.strip()) for e in elements for p in e.parts if isinstance(p, str))
 
 
-def _drop(element: Element, in_article: bool) -> None:
-    in_article = in_article or element.name == "article"
-    element.parts = [p for p in element.parts if isinstance(p, str) or not _is_dropped(p, in_article)]
-    for part in element.parts:
-        if not isinstance(part, str):
-            _drop(part, in_article)
+def _drop(root: Element) -> None:
+    stack = [(root, root.name == "article")]
+    while stack:
+        element, in_article = stack.pop()
+        element.parts = [p for p in element.parts if isinstance(p, str) or not _is_dropped(p, in_article)]
+        stack += [(p, in_article or p.name == "article") for p in element.parts if not isinstance(p, str)]
 
 
 def _is_dropped(element: Element, in_article: bool) -> bool:
@@ -218,63 +247,46 @@ def _is_dropped(element: Element, in_article: bool) -> bool:
     )
 
 
-def _outermost(element: Element, name: str) -> Iterator[Element]:
-    for part in element.parts:
-        if not isinstance(part, str):
-            if part.name == name:
-                yield part
-            else:
-                yield from _outermost(part, name)
+def _outermost(root: Element, name: str) -> Iterator[Element]:
+    """The elements of that name in page order, without those inside another one."""
+    stack = [root]
+    while stack:
+        element = stack.pop()
+        if element.name == name and element is not root:
+            yield element
+        else:
+            stack += [p for p in reversed(element.parts) if not isinstance(p, str)]
 
 
-def blocks(element: Element) -> Iterator[str]:
+def blocks(root: Element) -> Iterator[str]:
     """The text of each block in page order, with single spaces."""
     line: list[str] = []
-
-    def flush() -> Iterator[str]:
-        text = _SPACE.sub(" ", "".join(line)).strip()
-        line.clear()
-        if text:
-            yield text
-
-    def walk(part: Element | str) -> Iterator[str]:
+    stack: list[Element | str | None] = [root]  # None ends a block
+    while stack:
+        part = stack.pop()
         if isinstance(part, str):
             line.append(part)
-        elif part.name == "br":
+        elif part is not None and part.name == "br":
             line.append(" ")
-        elif part.name in INLINE:
-            for p in part.parts:
-                yield from walk(p)
+        elif part is not None and part.name in INLINE:
+            stack += reversed(part.parts)
         else:
-            yield from flush()
-            for p in part.parts:
-                yield from walk(p)
-            yield from flush()
-
-    yield from walk(element)
-    yield from flush()
-
-
-def subtrees(page: str) -> list[int]:
-    """Hashes of the block elements in the main part of a page."""
-    found: dict[int, Element] = {}
-    for element in main_elements(parse(page)):
-        for part in element.parts:
-            if not isinstance(part, str):
-                part.digest(found)
-    return list(found)
+            if text := _SPACE.sub(" ", "".join(line)).strip():
+                yield text
+            line.clear()
+            if part is not None:
+                stack += [None, *reversed(part.parts)]
 
 
 def main_text(page: str, templates: set[int] = frozenset()) -> str:
     """The main text of a page without the subtrees in ``templates``."""
-    elements = main_elements(parse(page))
+    root = parse(page)
     if templates:
-        found: dict[int, Element] = {}
-        for element in elements:
-            element.digest(found)
+        found = root.digests()
         for key in templates & found.keys():
-            found[key].parts = []
-    return "\n".join(line for element in elements for line in blocks(element))
+            for element in found[key]:
+                element.parts = []
+    return "\n".join(line for element in main_elements(root) for line in blocks(element))
 
 
 def site_templates(pages: DataFrame, *, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
@@ -282,7 +294,7 @@ def site_templates(pages: DataFrame, *, min_pages: int = MIN_PAGES, min_share: f
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = [subtrees(p.as_py() or "") for p in batch.column("html")]
+            lists = [list(parse(p.as_py() or "").digests()) for p in batch.column("html")]
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(lists, pa.list_(pa.int64()))], ["host", "subtrees"])
 
     large = pages.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
@@ -300,20 +312,19 @@ def extract_text(pages: DataFrame, *, url: str = "url", page: str = "html", **li
     """
     kept = [c for c in pages.columns if c not in (page, "text", "n_chars")]
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[^:/?#]*:?//([^/?#]*)", 1)), F.lit(""))
-    hosted = pages.select(*kept, F.col(page).alias("html"), host.alias("host") if "host" not in kept else host.alias("_host"))
-    name = "host" if "host" not in kept else "_host"
-    templates = write_table(
-        site_templates(hosted.select(F.col(name).alias("host"), "html"), **limits), new_run_dir(pages.sparkSession, "page_templates")
-    ).withColumnRenamed("host", "_site")
+    # The other columns travel in one struct, so none of them can clash with those used here.
+    hosted = pages.select(F.struct(F.lit(0).alias("_"), *kept).alias("rest"), F.col(page).alias("html"), host.alias("host"))
+    templates = write_table(site_templates(hosted, **limits), new_run_dir(pages.sparkSession, "page_templates"))
     if templates.count() <= BROADCAST_HOSTS:
         templates = F.broadcast(templates)
-    joined = hosted.join(templates, F.col(name) == F.col("_site"), "left").select(*kept, "html", "templates")
+    joined = hosted.join(templates, "host", "left").select("rest", "html", "templates")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = batch.column("templates")
             texts = [main_text(p.as_py() or "", set(s.as_py() or ())) for p, s in zip(batch.column("html"), sets)]
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(texts, pa.string())], [*kept, "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(texts, pa.string())], ["rest", "text"])
 
-    schema = pages.select(*kept, F.lit("").alias("text")).schema
-    return joined.mapInArrow(read, schema).withColumn("n_chars", F.length("text").cast("bigint"))
+    schema = joined.select("rest", F.lit("").alias("text")).schema
+    found = joined.mapInArrow(read, schema)
+    return found.select(*(F.col("rest")[c].alias(c) for c in kept), "text", F.length("text").cast("bigint").alias("n_chars"))

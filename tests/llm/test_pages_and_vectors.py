@@ -26,6 +26,24 @@ def test_wrappers_of_the_main_text_stay():
     assert page_text.main_text(f"{text}{teasers}<form>Your name</form>") == "A page without an article.\nIt has two paragraphs."
 
 
+def test_broken_pages_are_read_whole():
+    assert page_text.main_text("One <a title=Don't>two</a> three</p><p>it's four") == "One two three\nit's four"
+    assert page_text.main_text("One <a title='a > b' href=\"x>y\">two</a> <b title='my class=ad'>three</b>") == "One two three"
+    assert page_text.main_text("<div>" * 20000 + "deep" + "</div>" * 20000) == "deep"
+    assert page_text.main_text("<p>a" + "<font>b" * 5000 + "<p>c" * 5000) == "a" + "b" * 5000 + "\nc" * 5000
+    assert page_text.main_text("x" + " <a" * 100_000) == "x" + " <a" * 100_000
+    assert page_text.main_text('<i>y</i> ' + '<a x=">" ' * 20_000).startswith('y <a x=">" <a')
+
+
+def test_every_copy_of_a_template_goes(spark):
+    share = "<div><p>Tell your friends</p></div>"
+    rows = [(i, "http://a.example/", f"{share}<p>Own text {i}</p>{share}", "s", "t") for i in range(10)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, _site string, templates string")
+    found = page_text.extract_text(pages)
+    assert found.columns == ["page_id", "url", "_site", "templates", "text", "n_chars"]
+    assert {(r["page_id"], r["text"], r["_site"], r["templates"]) for r in found.collect()} == {(i, f"Own text {i}", "s", "t") for i in range(10)}
+
+
 def test_templates_of_a_host_go(spark):
     rows = [(i, "http://A.example/x", f"<div><div>Same on all pages</div><p>Own text {i}</p></div>", "x") for i in range(12)]
     rows += [(20, "http://b.example/", "<div>Same on all pages</div>", "x"), (21, None, None, "x"), (22, "", "", None)]
