@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# The program has a few hundred rows.  It avoids the routines of numpy that start threads of their own:
+# beside a busy JVM these can wait for each other for minutes, and here they would save nothing.
+
 GAP = 5e-3  # stop when bounds show that no solution saves more than this part of the bins
 
 
@@ -31,6 +34,20 @@ def best_pattern(prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     return worth[capacity], counts
 
 
+def inverse_of(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a small matrix, by elimination with row pivots."""
+    n = len(matrix)
+    both = np.hstack([matrix.astype(float), np.eye(n)])
+    for i in range(n):
+        pivot = i + int(np.argmax(np.abs(both[i:, i])))
+        both[[i, pivot]] = both[[pivot, i]]
+        both[i] /= both[i, i]
+        others = both[:, i].copy()
+        others[i] = 0
+        both -= others[:, None] * both[i]
+    return both[:, n:]
+
+
 def starting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
     """A pattern for each size that uses up what is left of it, filled with smaller items.
 
@@ -55,13 +72,13 @@ def relaxed_patterns(demand: np.ndarray, capacity: int, gap: float = GAP) -> tup
     """
     sizes = np.flatnonzero(demand) + 1
     patterns = starting_patterns(sizes, demand[sizes - 1], capacity)
-    inverse = np.linalg.inv(patterns.T)  # of the matrix with a column for each pattern
-    use = np.maximum(inverse @ demand[sizes - 1], 0)
-    least = sizes @ demand[sizes - 1] / capacity  # bins that any solution needs
+    inverse = inverse_of(patterns.T)  # of the matrix with a column for each pattern
+    use = np.maximum((inverse * demand[sizes - 1]).sum(axis=1), 0)
+    least = (sizes * demand[sizes - 1]).sum() / capacity  # bins that any solution needs
     for step in range(2 * len(sizes)):  # the patterns are valid wherever it stops
         if step % 200 == 199:  # against rounding errors
-            inverse = np.linalg.inv(patterns.T)
-            use = np.maximum(inverse @ demand[sizes - 1], 0)
+            inverse = inverse_of(patterns.T)
+            use = np.maximum((inverse * demand[sizes - 1]).sum(axis=1), 0)
         prices = np.zeros(capacity)
         prices[sizes - 1] = inverse.sum(axis=0)
         worth, counts = best_pattern(prices, capacity)
@@ -69,13 +86,13 @@ def relaxed_patterns(demand: np.ndarray, capacity: int, gap: float = GAP) -> tup
         if use.sum() <= (1 + gap) * least or worth <= 1 + 1e-9:
             break
         entering = counts[sizes - 1]
-        change = inverse @ entering
+        change = (inverse * entering).sum(axis=1)
         steps = np.where(change > 1e-9, use / np.where(change > 1e-9, change, 1), np.inf)
         leaves = int(np.argmin(steps))
         use = np.maximum(use - steps[leaves] * change, 0)
         use[leaves] = steps[leaves]
         row = inverse[leaves] / change[leaves]
-        inverse -= np.outer(change, row)
+        inverse -= change[:, None] * row
         inverse[leaves] = row
         patterns[leaves] = entering
     full = np.zeros((len(sizes), len(demand)))
