@@ -312,6 +312,7 @@ def fact_deals(
     user_match: str = "interval_or_current",
     won_stage: int = WON_STAGE,
     threshold: int = DEFAULT_HOT_KEY_ROWS,
+    keep_time: bool = False,
 ) -> DataFrame:
     """One row per deal change (and per lookup match) with pipeline metrics.
 
@@ -355,4 +356,5 @@ def fact_deals(
         "is_inprogress",
         "is_passed",
         "is_fail",
+        *(["valid_from"] if keep_time else []),
     )

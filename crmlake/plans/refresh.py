@@ -4,6 +4,7 @@ Layout below a warehouse ``root``::
 
     root/raw/<export>            raw text tables, replaced on every load
     root/runs/<run_id>/<table>   staging tables, the quality report and marts of a run
+    root/runs/<run_id>/parts     which files make up tables that are split by month
     root/commits/<run_id>        one-row marker written after a run's marts all exist
 
 A run writes only into its own folder, so a run that stops part-way leaves nothing
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.plans import marts, quality
+from crmlake.plans.run_tables import MONTH, load_parts, month_of, read_parts, read_table, save_parts, write_months
 from crmlake.plans.warehouse import Warehouse
 from crmlake.session import path_exists, write_table
 from crmlake.sources.raw import EXPORTS, append_raw, read_csv_export, write_raw
@@ -71,10 +73,13 @@ def new_run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def commit_run(spark: SparkSession, commits: str, run_id: str) -> None:
-    """Make ``run_id`` the newest completed run of the marker folder ``commits``."""
+def commit_run(spark: SparkSession, commits: str, run_id: str, batch: str | None = None) -> None:
+    """Make ``run_id`` the newest completed run of the marker folder ``commits``.
+
+    ``batch`` may name the batch of new rows that the run applied.
+    """
     committed = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    marker = spark.createDataFrame([(committed,)], "committed_at string")
+    marker = spark.createDataFrame([(committed, batch)], "committed_at string, batch string")
     marker.write.mode("overwrite").parquet(f"{commits}/run_id={run_id}")
 
 
@@ -99,7 +104,7 @@ def current_run(spark: SparkSession, root: str) -> str:
 
 def read_mart(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A mart of the newest committed run."""
-    return spark.read.parquet(f"{current_run(spark, root)}/{table}")
+    return read_table(spark, current_run(spark, root), table)
 
 
 def open_warehouse(spark: SparkSession, root: str, out_dir: str) -> Warehouse:
@@ -108,10 +113,36 @@ def open_warehouse(spark: SparkSession, root: str, out_dir: str) -> Warehouse:
     What a report has to derive beyond them is written to ``out_dir``.
     """
     run_dir = current_run(spark, root)
-    tables = {t: spark.read.parquet(f"{run_dir}/{t}") for t in [*STAGING_TABLES, *MART_TABLES]}
+    parts = load_parts(spark, run_dir)
+    tables = {t: read_table(spark, run_dir, t, parts) for t in [*STAGING_TABLES, *MART_TABLES]}
     return Warehouse(spark, f"{root}/raw", out_dir, stored=tables)
 
 
+#: Marts that are split by month, and how each month is sorted.
+MONTHLY_ORDER = {
+    "dim_deal_history": ["deal_id", "valid_from"],
+    "fact_activities": ["user_id", "user_total_activity_count"],
+    "fact_deals": ["deal_id", "changed_staged_count"],
+}
+
+
+def monthly_deal_history(history: DataFrame) -> DataFrame:
+    """Versions by the month in which they ended, so only the open ones and new months change daily."""
+    return history.withColumn(MONTH, month_of("valid_to"))
+
+
+def monthly_fact_activities(stg_activities: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The activity fact by the month of the activity."""
+    fact = marts.fact_activities(stg_activities, dims["dim_users"], dims["dim_deal_history"], dims["dim_activity_types"])
+    return fact.select(*marts.FACT_ACTIVITY_COLUMNS, month_of("activity_timestamp").alias(MONTH))
+
+
+def monthly_fact_deals(history: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The deal fact by the month of the change."""
+    fact = marts.fact_deals(history, dims["dim_fields"], dims["dim_users"], dims["dim_stages"], dims["dim_lost_reasons"], keep_time=True)
+    return fact.withColumn(MONTH, month_of("valid_from")).drop("valid_from")
+
+
 def build_warehouse(
     spark: SparkSession,
     export_dir: str,
@@ -146,31 +177,18 @@ def build_warehouse(
         report += [("mart", name, "blocked", None) for name in MART_TABLES]
         return spark.createDataFrame(report, REPORT_SCHEMA)
 
+    parts = {t: [(None, f"{raw_root}/{t}")] for t in EXPORTS}
+
+    def store_monthly(name: str, rows: DataFrame) -> DataFrame:
+        parts[name] = write_months(rows, f"{run_dir}/{name}", MONTHLY_ORDER[name])
+        return read_parts(spark, parts[name])
+
     stored = Warehouse(spark, raw_root, run_dir, stored=staged)
-    built = stored.store_dimensions(*(t for t in MART_TABLES if t.startswith("dim_")))
-    built["fact_activities"] = stored.store(
-        "fact_activities",
-        marts.sorted_fact_activities(
-            marts.fact_activities(
-                staged["stg_activities"],
-                built["dim_users"],
-                built["dim_deal_history"],
-                built["dim_activity_types"],
-                threshold=stored.threshold,
-            )
-        ),
-    )
-    built["fact_deals"] = stored.store(
-        "fact_deals",
-        marts.fact_deals(
-            built["dim_deal_history"],
-            built["dim_fields"],
-            built["dim_users"],
-            built["dim_stages"],
-            built["dim_lost_reasons"],
-            threshold=stored.threshold,
-        ),
-    )
+    built = stored.store_dimensions(*(t for t in MART_TABLES if t.startswith("dim_") and t not in MONTHLY_ORDER))
+    built["dim_deal_history"] = store_monthly("dim_deal_history", monthly_deal_history(marts.dim_deal_history(staged["stg_deal_changes"])))
+    built["fact_activities"] = store_monthly("fact_activities", monthly_fact_activities(staged["stg_activities"], built))
+    built["fact_deals"] = store_monthly("fact_deals", monthly_fact_deals(built["dim_deal_history"], built))
+    save_parts(spark, run_dir, parts)
     for name in MART_TABLES:
         report.append(("mart", name, "written", built[name].count()))
     commit_run(spark, f"{root}/commits", run_id)
