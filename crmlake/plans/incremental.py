@@ -90,7 +90,7 @@ def _replace_buckets(spark: SparkSession, path: str, rows: DataFrame, key: str,
     _overwrite_buckets(spark, path, merge_id, staged_path)
 
 
-def _merge(
+def merge_keys(
     spark: SparkSession,
     path: str,
     new_rows: DataFrame,
@@ -100,6 +100,11 @@ def _merge(
     schema=None,
     batch: str | None = None,
 ) -> DataFrame:
+    """Replace the rows of all keys in ``new_rows`` by what ``rebuild(stored rows, new rows)`` gives.
+
+    A key must keep a row, as a bucket without any isn't replaced.  A ``batch`` with a name that
+    was merged before changes nothing.
+    """
     finish_interrupted_merge(spark, path)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     if batch is not None and is_merged(spark, path, batch):
@@ -142,7 +147,7 @@ def merge_deal_history(
                    threshold=threshold)
         return out.select(*marts.DEAL_HISTORY_COLUMNS)
 
-    return _merge(spark, path, events, "deal_id", rebuild, buckets, history_schema(spark), batch)
+    return merge_keys(spark, path, events, "deal_id", rebuild, buckets, history_schema(spark), batch)
 
 
 def history_schema(spark: SparkSession):
@@ -175,7 +180,7 @@ def merge_users(
         return out.select("user_snapshot_sk", "user_id", "user_name", "email", "valid_from", "valid_to",
                           "is_current")
 
-    return _merge(spark, path, versions, "user_id", rebuild, buckets, batch=batch)
+    return merge_keys(spark, path, versions, "user_id", rebuild, buckets, batch=batch)
 
 
 # Columns kept beside the activity fact so running counts can be re-derived per user.
@@ -247,4 +252,4 @@ def add_activities(
     def rebuild(old: DataFrame, new: DataFrame) -> DataFrame:
         return _recount(old.select(*new.columns).unionByName(new), threshold)
 
-    return _merge(spark, path, new_state_rows, "user_id", rebuild, buckets, batch=batch)
+    return merge_keys(spark, path, new_state_rows, "user_id", rebuild, buckets, batch=batch)

@@ -26,7 +26,7 @@ from crmlake.sources.raw import raw_schema, read_csv_export, write_raw
 FILES_PER_TRIGGER = 100
 
 
-def _trigger(writer, once: bool):
+def run_query(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
 
 
@@ -61,7 +61,7 @@ def start_raw_landing(
         if paths:
             write_raw(read_csv_export(spark, paths, "activity"), f"{raw_path}/batch_id={batch_id}", "activity")
 
-    return _trigger(files.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), once).start()
+    return run_query(files.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), once).start()
 
 
 def _publish_complete(result: DataFrame, table_path: str, checkpoint: str, once: bool, shape=None):
@@ -74,7 +74,7 @@ def _publish_complete(result: DataFrame, table_path: str, checkpoint: str, once:
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, once).start()
+    return run_query(writer, once).start()
 
 
 def start_user_activity_counts(
@@ -205,4 +205,4 @@ def start_deal_history_upsert(
         incremental.merge_deal_history(spark, history_path, batch, batch=f"{stream}-{batch_id}", buckets=buckets)
 
     writer = raw.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _trigger(writer, once).start()
+    return run_query(writer, once).start()
