@@ -9,13 +9,13 @@ folder below the warehouse root (see ``crmlake.session``) and return the stored
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.operators.graph import connected_components
-from crmlake.plans import history, marts, models, quality, reports, sales_reports, staging
+from crmlake.plans import deal_analysis, history, marts, models, quality, reports, sales_reports, staging
 from crmlake.plans.sales_reports import LOG_END
 from crmlake.plans.warehouse import Warehouse
 from crmlake.session import write_table
@@ -338,3 +338,25 @@ def report_deal_close_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def report_activity_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder, "activity_volume_anomalies")
     return models.activity_volume_anomalies(reports.activity_daily_by_user(wh.stg_activities))
+
+
+def report_time_to_close_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return deal_analysis.time_to_close_curve(_wh(spark, folder, "time_to_close_curve").deal_outcomes(), LOG_END)
+
+
+def build_deal_responsibility_history(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder, "deal_responsibility_history")
+    return deal_analysis.deal_responsibility_history(wh.dense_deal_history(), wh.dim_users())
+
+
+def report_active_deals_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Active deals in every month and quarter of the log, from stored daily summaries."""
+    wh = _wh(spark, folder, "active_deals_by_period")
+    sketches = wh.store("daily_deal_sketches", deal_analysis.daily_deal_sketches(wh.stg_activities))
+    ranges = deal_analysis.months_and_quarters(date(2025, 1, 1), LOG_END.date())
+    return deal_analysis.active_deals(sketches, spark.createDataFrame(ranges, "first_day date, last_day date"))
+
+
+def report_winning_activity_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder, "winning_activity_sequences")
+    return deal_analysis.winning_activity_sequences(wh.deal_outcomes(), wh.stg_activities)
