@@ -44,7 +44,10 @@ def fill(sizes: list[float], weights: list[float], max_epochs: float, total: flo
     return targets
 
 
-def plan_mix(docs: DataFrame, *, source: str = "source", weights: tuple[float, ...] = (5, 2, 1), max_epochs: float = 3, seed: int = 0) -> DataFrame:
+_ADDED = ["size", "source_size", "target", "repeats", "taken"]
+
+
+def plan_mix(docs: DataFrame, *, source: str = "source", **settings) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target``, ``repeats`` and ``taken`` added.
 
     ``weights`` go to the sources in order of their names by code point, null last, and
@@ -52,11 +55,20 @@ def plan_mix(docs: DataFrame, *, source: str = "source", weights: tuple[float, .
     row (0: not at all) and ``taken`` is that times its size.  Rows without words take
     nothing.  Columns of ``docs`` with the added names are replaced.  Equal rows may be taken a different number of times.
     """
+    kept = [c for c in docs.columns if c not in _ADDED]
+    # The row travels in one struct, so none of its columns can clash with those used here.
+    rows = docs.select("doc_id", "text", F.col(source).alias("source"), F.struct(*(c for c in kept if c != "text")).alias("row"))
+    columns = (F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in kept)
+    return _plan(rows, **settings).select(*columns, *_ADDED)
+
+
+def _plan(docs: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), max_epochs: float = 3, seed: int = 0) -> DataFrame:
+    """``plan_mix`` for rows of ``doc_id``, ``text``, ``source`` and one more column."""
     spark = docs.sparkSession
-    sized = docs.drop("source_size", "target", "repeats", "taken").withColumn("size", word_count())
+    sized = docs.withColumn("size", word_count())
     # One row per source: a mix has a weight for each, so these are few.
     totals = sorted(
-        sized.groupBy(F.col(source).alias("name")).agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect(),
+        sized.groupBy(F.col("source").alias("name")).agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect(),
         key=lambda r: (r["name"] is None, r["name"] or ""),
     )
     sizes = [r["size"] for r in totals]
@@ -65,12 +77,12 @@ def plan_mix(docs: DataFrame, *, source: str = "source", weights: tuple[float, .
         [(r["name"], r["size"], t, 1 + r["rows"] // CELL) for r, t in zip(totals, targets)],
         "_name string, source_size bigint, target double, _cells bigint",
     )
-    joined = sized.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_name"))).drop("_name")
+    joined = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_name"))).drop("_name")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     key = F.xxhash64(F.lit(seed), "doc_id")
     cells = joined.withColumns({"_ratio": ratio, "_key": key, "_cell": F.pmod(key, F.col("_cells"))})
-    rank = F.row_number().over(Window.partitionBy(source, "_cell").orderBy("size", "_key"))
-    begin = F.pmod(F.xxhash64(F.lit(seed), source, "_cell"), F.lit(1 << 20)) / F.lit(1 << 20)
+    rank = F.row_number().over(Window.partitionBy("source", "_cell").orderBy("size", "_key"))
+    begin = F.pmod(F.xxhash64(F.lit(seed), "source", "_cell"), F.lit(1 << 20)) / F.lit(1 << 20)
     part = F.col("_ratio") - F.floor("_ratio")
     again = F.floor(begin + rank * part) - F.floor(begin + (rank - 1) * part)
     repeats = F.when(F.col("size") > 0, F.floor("_ratio") + again).otherwise(0).cast("int")
@@ -81,10 +93,9 @@ def plan_mix(docs: DataFrame, *, source: str = "source", weights: tuple[float, .
     )
 
 
-def mix_sources(docs: DataFrame, **settings) -> DataFrame:
+def mix_sources(docs: DataFrame, *, source: str = "source", **settings) -> DataFrame:
     """The rows of the mix, each as often as it is taken, with the columns of ``docs``."""
-    own = ["doc_id", "text", settings.get("source", "source")]
-    rest = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in own]).alias("_rest")
-    taken = plan_mix(docs.select(*own, rest), **settings).where("repeats > 0")
-    copies = taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("repeats"))))
-    return copies.select(*own, "_rest.*").select(docs.columns)
+    rows = docs.select("doc_id", "text", F.col(source).alias("source"), F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+    taken = _plan(rows, **settings).where("repeats > 0")
+    copies = taken.select("text", "row", F.explode(F.array_repeat(F.lit(0), F.col("repeats"))))
+    return copies.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

@@ -276,4 +276,4 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near duplicates: the smallest id of each group stays."""
     first = group_near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").withColumn("_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_key"]).select(docs.columns)
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])

@@ -93,15 +93,18 @@ def check_quality(docs: DataFrame, *, host: str = "source", min_documents: int =
     )
 
 
-def keep_good(docs: DataFrame, **limits) -> DataFrame:
+def keep_good(docs: DataFrame, *, host: str = "source", **limits) -> DataFrame:
     """The rows of ``docs`` that pass, without their common lines; other columns stay."""
-    checked = check_quality(docs, **limits).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("host").alias("_host"), F.col("common_lines").alias("_common")
-    ).dropDuplicates(["_id", "_key", "_host"])
-    host = F.coalesce(F.col(limits.get("host", "source")).cast("string"), F.lit(""))
-    joined = docs.withColumns({"_k": text_key(), "_h": host}).join(
-        checked, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_k") == F.col("_key")) & (F.col("_h") == F.col("_host"))
+    checked = check_quality(docs, host=host, **limits).where("kept")
+    checked = checked.select("doc_id", "text_key", "host", "common_lines").dropDuplicates(["doc_id", "text_key", "host"])
+    # The row travels in one struct, so none of its columns can clash with those used here.
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"),
+        F.col("doc_id").alias("id"),
+        text_key().alias("key"),
+        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("of"),
     )
-    left = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_common", i))
-    text = F.when(F.size("_common") > 0, F.concat_ws("\n", left)).otherwise(F.col("text"))
-    return joined.withColumn("text", text).select(docs.columns)
+    joined = rows.join(checked, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")) & (F.col("of") == F.col("host")))
+    left = F.filter(F.split("row.text", "\n", -1), lambda line, i: ~F.array_contains("common_lines", i))
+    text = F.when(F.size("common_lines") > 0, F.concat_ws("\n", left)).otherwise(F.col("row.text"))
+    return joined.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
