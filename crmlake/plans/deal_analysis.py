@@ -147,3 +147,18 @@ def misspelt_user_emails(stg_users: DataFrame) -> DataFrame:
     b = used.select(F.col("user_id").alias("user_id_2"), F.col("email").alias("email_2"))
     matched = both.join(a, F.col("text_1") == F.col("email_1")).join(b, F.col("text_2") == F.col("email_2"))
     return matched.where("user_id_1 < user_id_2").select("user_id_1", "email_1", "user_id_2", "email_2")
+
+
+def expected_revenue(forecasts: DataFrame, values: DataFrame, chances: DataFrame) -> DataFrame:
+    """Value of open deals by month of the forecast close and currency, whole and weighed by the chance to win.
+
+    ``forecasts`` has one row per open deal.  Deals without a value are left out; a deal whose stage
+    has no known chance expects nothing.  A missing month or currency is a group of its own.
+    """
+    chance = chances.select(F.col("stage_id").cast("int").alias("_stage"), "win_probability")
+    valued = forecasts.join(values.select("deal_id", "value", "currency"), "deal_id")
+    weighed = valued.join(F.broadcast(chance), F.col("stage_id") == F.col("_stage"), "left")  # a row per stage
+    expected = F.col("value") * F.coalesce("win_probability", F.lit(0.0))
+    return weighed.groupBy(F.trunc("forecast_close_date", "month").alias("close_month"), "currency").agg(
+        F.count("*").alias("deals"), F.sum("value").alias("total_value"), F.sum(expected).alias("expected_value")
+    )

@@ -360,3 +360,13 @@ def report_active_deals_by_period(spark: SparkSession, folder: str) -> DataFrame
 def report_winning_activity_sequences(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder, "winning_activity_sequences")
     return deal_analysis.winning_activity_sequences(wh.deal_outcomes(), wh.stg_activities)
+
+
+def report_expected_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder, "expected_revenue")
+    outcomes = wh.deal_outcomes()
+    return deal_analysis.expected_revenue(
+        models.deal_close_forecast(outcomes, LOG_END),
+        reports.latest_deal_values(wh.stg_deal_changes),
+        models.stage_win_probability(wh.dim_deal_history(), outcomes),
+    )

@@ -114,3 +114,18 @@ def test_misspelt_emails_of_different_users(spark):
     assert spark_rows(found) == [
         (1, "an@x.org", 2, "ann@x.org"), (1, "an@x.org", 3, "amn@x.org"), (1, "ann@x.org", 3, "amn@x.org"), (2, "ann@x.org", 3, "amn@x.org")
     ]
+
+
+def test_revenue_is_weighed_by_stage(spark):
+    july, august = dt.date(2026, 7, 9), dt.date(2026, 8, 1)
+    forecasts = [(1, 1, july), (2, 2, july), (3, None, july), (4, 1, august), (5, 1, None), (6, 1, july), (7, 9, august)]
+    values = [(1, 100.0, "EUR"), (2, 10.0, "EUR"), (3, 1.0, "EUR"), (4, 5.0, None), (5, 7.0, "USD"), (7, 3.0, "USD"), (8, 9.0, "EUR")]
+    found = deal_analysis.expected_revenue(
+        spark.createDataFrame(forecasts, "deal_id long, stage_id int, forecast_close_date date"),
+        spark.createDataFrame(values, "deal_id long, value double, currency string"),
+        spark.createDataFrame([(1, 0.5), (2, 0.1), (3, None)], "stage_id int, win_probability double"),
+    )
+    first = dt.date(2026, 7, 1)
+    assert {tuple(r) for r in found.collect()} == {
+        (first, "EUR", 3, 111.0, 51.0), (august, None, 1, 5.0, 2.5), (None, "USD", 1, 7.0, 3.5), (august, "USD", 1, 3.0, 0.0)
+    }
