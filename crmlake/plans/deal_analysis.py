@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmlake.operators.running import DEFAULT_HOT_KEY_ROWS, next_value, ordered_scan, previous_value
 from crmlake.operators.spelling import one_edit_pairs
+from crmlake.plans import reports
+from crmlake.plans.history import outcome_of
 
 # Size of a day's summary: 2 ** 14 registers, a standard error below 1 %.
 SKETCH_BITS = 14
@@ -162,3 +164,68 @@ def expected_revenue(forecasts: DataFrame, values: DataFrame, chances: DataFrame
     return weighed.groupBy(F.trunc("forecast_close_date", "month").alias("close_month"), "currency").agg(
         F.count("*").alias("deals"), F.sum("value").alias("total_value"), F.sum(expected).alias("expected_value")
     )
+
+
+def open_value_movements(
+    dense: DataFrame, stg_deal_changes: DataFrame, latest_values: DataFrame, first_month: date, last_month: date
+) -> DataFrame:
+    """How the value of open deals moved in each month, for each currency.
+
+    A month compares its first instant with the next month's.  What was open, plus what was
+    added and changed, equals what was won and lost plus what stays open.  Deals that were
+    closed already count only if they open again.  Only deals with a value count, in their
+    latest currency.
+
+    Each deal has at most one row for each month in which its state or value changed, so a
+    deal with many changes is small before it meets its other rows.
+    """
+    start = 12 * first_month.year + first_month.month
+    months = 12 * last_month.year + last_month.month - start + 1
+
+    def instant(time: str) -> F.Column:
+        """The number of the first start of a month at or after ``time``."""
+        t = F.col(time)
+        return 12 * F.year(t) + F.month(t) - start + (t > F.date_trunc("month", t)).cast("int")
+
+    at = lambda time: F.greatest(instant(time), F.lit(0)).alias("at")
+    states = dense.where(F.col("valid_to").isNull() | (instant("valid_to") > at("valid_from"))).select(
+        "deal_id", at("valid_from"), outcome_of(F.col("lost_reason_id"), F.col("stage_id")).alias("state"), F.lit(None).cast("double").alias("value")
+    )
+    values = reports.value_changes(stg_deal_changes).groupBy("deal_id", at("change_time")).agg(
+        F.max(F.struct("change_time", "value")).alias("latest")
+    )
+    values = values.select("deal_id", "at", F.lit(None).cast("string").alias("state"), "latest.value")
+    points = states.unionByName(values).where(F.col("at") <= months).groupBy("deal_id", "at").agg(
+        F.max("state").alias("state"), F.max("value").alias("value")
+    )
+    deal = Window.partitionBy("deal_id").orderBy("at")
+    filled = points.select(
+        "deal_id",
+        "at",
+        F.last("state", ignorenulls=True).over(deal).alias("state"),
+        F.coalesce(F.last("value", ignorenulls=True).over(deal), F.lit(0.0)).alias("value"),
+        F.lead("at", 1, months + 1).over(deal).alias("until"),
+    )
+    moves = filled.select("*", F.lag("state").over(deal).alias("before"), F.lag("value", 1, 0.0).over(deal).alias("old")).where("state is not null")
+    moves = moves.join(latest_values.select("deal_id", "currency"), "deal_id")
+
+    value, old = F.col("value"), F.col("old")
+    was_open, is_open = F.col("before").eqNullSafe("open"), F.col("state") == "open"
+    was_closed = F.coalesce(F.col("before") != "open", F.lit(False))
+    parts = {
+        "opening_value": F.when(was_open, old),
+        "added_value": F.when(F.col("before").isNull() | (was_closed & is_open), value),
+        "changed_value": F.when(was_open, value - old),
+        "won_value": F.when(~was_closed & (F.col("state") == "won"), value),
+        "lost_value": F.when(~was_closed & (F.col("state") == "lost"), value),
+        "closing_value": F.when(is_open, value),
+    }
+    moved = moves.where("at > 0").select((F.col("at") - 1).alias("month"), "currency", *[c.alias(n) for n, c in parts.items()])
+    # Deals that stay open as they are, in the months up to their next change.
+    still = moves.where(is_open & (F.col("until") > F.col("at") + 1)).select(
+        F.explode(F.sequence("at", F.col("until") - 2)).alias("month"), "currency", value.alias("opening_value"), value.alias("closing_value")
+    )
+    every = latest_values.select("currency").distinct().select(F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("month"), "currency")
+    rows = moved.unionByName(still, allowMissingColumns=True).unionByName(every, allowMissingColumns=True)
+    sums = rows.groupBy("month", "currency").agg(*[F.coalesce(F.sum(n), F.lit(0.0)).alias(n) for n in parts])
+    return sums.withColumn("month", F.add_months(F.lit(first_month), F.col("month")))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.operators.graph import connected_components
-from crmlake.plans import deal_analysis, history, marts, models, quality, reports, sales_reports, staging
+from crmlake.plans import audit, deal_analysis, history, marts, models, quality, reports, sales_reports, staging
 from crmlake.plans.sales_reports import LOG_END
 from crmlake.plans.warehouse import Warehouse
 from crmlake.session import write_table
@@ -370,3 +370,15 @@ def report_expected_revenue(spark: SparkSession, folder: str) -> DataFrame:
         reports.latest_deal_values(wh.stg_deal_changes),
         models.stage_win_probability(wh.dim_deal_history(), outcomes),
     )
+
+
+def report_open_value_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly movements of the value of open deals over the whole log."""
+    wh = _wh(spark, folder, "open_value_movements")
+    latest = wh.store("latest_deal_values", reports.latest_deal_values(wh.stg_deal_changes))
+    return deal_analysis.open_value_movements(wh.dense_deal_history(), wh.stg_deal_changes, latest, date(2025, 1, 1), date(2026, 6, 1))
+
+
+def report_readable_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder, "readable_audit_log")
+    return audit.readable_audit_log(wh.stg_deal_changes, wh.stg_fields, wh.dim_users())

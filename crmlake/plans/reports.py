@@ -51,18 +51,18 @@ def stale_open_deals(
     )
 
 
+def value_changes(stg_deal_changes: DataFrame) -> DataFrame:
+    """``deal_id``, ``change_time`` and ``value`` of each change of a deal's amount to a number."""
+    changes = stg_deal_changes.where(
+        F.col("deal_id").isNotNull() & (F.col("field_key") == "value") & F.col("change_value").rlike(PLAIN_NUMBER)
+    )
+    return changes.select("deal_id", "change_time", F.col("change_value").cast("double").alias("value"))
+
+
 def latest_deal_values(stg_deal_changes: DataFrame) -> DataFrame:
     """Each deal's latest numeric amount and latest currency from the change log."""
     changes = stg_deal_changes.where(F.col("deal_id").isNotNull())
-    values = (
-        changes.where((F.col("field_key") == "value") & F.col("change_value").rlike(PLAIN_NUMBER))
-        .groupBy("deal_id")
-        .agg(
-            F.max(F.struct(F.col("change_time"), F.col("change_value").cast("double").alias("v"))).alias(
-                "latest"
-            )
-        )
-    )
+    values = value_changes(stg_deal_changes).groupBy("deal_id").agg(F.max(F.struct("change_time", "value")).alias("latest"))
     currencies = (
         changes.where((F.col("field_key") == "currency") & F.col("change_value").isNotNull())
         .groupBy("deal_id")
@@ -70,7 +70,7 @@ def latest_deal_values(stg_deal_changes: DataFrame) -> DataFrame:
     )
     return values.join(currencies, "deal_id", "left").select(
         "deal_id",
-        F.col("latest.v").alias("value"),
+        "latest.value",
         F.col("latest.change_time").alias("value_changed_at"),
         F.upper(F.col("cur.change_value")).alias("currency"),
     )

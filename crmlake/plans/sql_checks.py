@@ -140,8 +140,8 @@ dim_deal_history AS (
          CASE WHEN valid_to IS NULL THEN 1 ELSE 0 END AS is_current
   FROM deal_versions
 ),
-dense_deal_history AS (
-  SELECT deal_snapshot_sk, deal_id, field_key,
+dense_rows AS (
+  SELECT row_number() OVER w AS position, deal_snapshot_sk, deal_id, field_key,
          last(add_time_event IGNORE NULLS) OVER w AS created_at,
          last(stage_id_event IGNORE NULLS) OVER w AS stage_id,
          last(user_id_event IGNORE NULLS) OVER w AS owner_id,
@@ -151,6 +151,26 @@ dense_deal_history AS (
   WINDOW w AS (PARTITION BY deal_id ORDER BY valid_from ASC NULLS FIRST, field_key ASC NULLS FIRST,
                add_time_event ASC NULLS FIRST, stage_id_event ASC NULLS FIRST, user_id_event ASC NULLS FIRST,
                lost_reason_id_event ASC NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+dense_deal_history AS (SELECT * EXCLUDE (position) FROM dense_rows),
+deal_states AS (
+  SELECT *, CASE WHEN lost_reason_id IS NOT NULL THEN 'lost' WHEN stage_id = 10 THEN 'won' ELSE 'open' END AS outcome
+  FROM dense_rows WHERE deal_id IS NOT NULL
+),
+final_states AS (SELECT * FROM deal_states WHERE is_current = 1),
+last_other_state AS (
+  SELECT s.deal_id, max(s.position) AS position FROM deal_states s JOIN final_states f ON s.deal_id = f.deal_id
+  WHERE s.outcome <> f.outcome GROUP BY 1
+),
+final_outcome_since AS (
+  SELECT s.deal_id, min(s.valid_from) AS closed_at FROM deal_states s LEFT JOIN last_other_state o ON s.deal_id = o.deal_id
+  WHERE s.position > coalesce(o.position, 0) GROUP BY 1
+),
+deal_outcomes AS (
+  SELECT f.deal_id, f.outcome, f.created_at, CASE WHEN f.outcome <> 'open' THEN c.closed_at END AS closed_at,
+         CASE WHEN f.outcome <> 'open' THEN date_diff('day', f.created_at, c.closed_at) END AS days_to_close,
+         f.stage_id, f.owner_id, f.lost_reason_id
+  FROM final_states f JOIN final_outcome_since c ON f.deal_id = c.deal_id
 )"""
 
 
@@ -364,6 +384,135 @@ FROM (
   )
 )"""
 
+READABLE_AUDIT_LOG = _with(
+    """SELECT deal_id, change_time AS changed_at, field_name,
+          CASE WHEN deal_id IS NOT NULL THEN lag(new_value) OVER (
+              PARTITION BY deal_id, field_key ORDER BY change_time, change_value NULLS FIRST) END AS old_value,
+          new_value
+     FROM (SELECT c.*,
+                  coalesce((SELECT min(f.field_display_name) FROM stg_fields f WHERE f.field_key = c.field_key),
+                           c.field_key) AS field_name,
+                  coalesce(CASE WHEN c.field_key = 'user_id'
+                           THEN (SELECT min(u.user_name) FROM dim_users u
+                                 WHERE u.is_current = 1 AND u.user_id = TRY_CAST(c.change_value AS BIGINT))
+                           ELSE (SELECT min(f.option_label) FROM stg_fields f
+                                 WHERE f.field_key = c.field_key AND f.option_id = c.change_value) END,
+                           c.change_value) AS new_value
+           FROM stg_deal_changes c)"""
+)
+
+# The state and value of every deal at both ends of every month.
+OPEN_VALUE_MOVEMENTS = _with(
+    f"""SELECT CAST(month AS DATE) AS month, currency,
+          coalesce(sum(v0) FILTER (s0 = 'open'), 0) AS opening_value,
+          coalesce(sum(v1) FILTER (s1 IS NOT NULL AND s0 IS NULL OR s0 IN ('won', 'lost') AND s1 = 'open'), 0) AS added_value,
+          coalesce(sum(v1 - v0) FILTER (s0 = 'open'), 0) AS changed_value,
+          coalesce(sum(v1) FILTER (s1 = 'won' AND coalesce(s0, 'open') = 'open'), 0) AS won_value,
+          coalesce(sum(v1) FILTER (s1 = 'lost' AND coalesce(s0, 'open') = 'open'), 0) AS lost_value,
+          coalesce(sum(v1) FILTER (s1 = 'open'), 0) AS closing_value
+     FROM (SELECT month, currency, state AS s1, value AS v1,
+                  lag(state) OVER (PARTITION BY deal_id ORDER BY month) AS s0,
+                  lag(value) OVER (PARTITION BY deal_id ORDER BY month) AS v0
+           FROM (SELECT m.month, l.deal_id, l.currency,
+                        (SELECT max(CASE WHEN d.lost_reason_id IS NOT NULL THEN 'lost' WHEN d.stage_id = 10 THEN 'won' ELSE 'open' END)
+                         FROM dense_deal_history d WHERE d.deal_id = l.deal_id AND d.valid_from <= m.month + INTERVAL 1 MONTH
+                           AND (d.valid_to IS NULL OR m.month + INTERVAL 1 MONTH < d.valid_to)) AS state,
+                        coalesce((SELECT max(struct_pack(t := c.change_time, v := CAST(c.change_value AS DOUBLE))).v
+                                  FROM stg_deal_changes c WHERE c.deal_id = l.deal_id AND c.field_key = 'value'
+                                    AND regexp_full_match(c.change_value, '-?[0-9]+(\\.[0-9]+)?')
+                                    AND c.change_time <= m.month + INTERVAL 1 MONTH), 0) AS value
+                 FROM ({LATEST_DEAL_VALUES}) l,
+                      (SELECT unnest(generate_series(TIMESTAMP '2024-12-01', TIMESTAMP '2026-06-01', INTERVAL 1 MONTH)) AS month) m))
+     WHERE month >= TIMESTAMP '2025-01-01' GROUP BY ALL"""
+)
+
+DEAL_OUTCOMES = _with("SELECT * FROM deal_outcomes")
+
+STALE_OPEN_DEALS = _with(
+    """SELECT o.deal_id, o.stage_id, o.owner_id, max(a.activity_timestamp) AS last_activity_at
+     FROM deal_outcomes o LEFT JOIN stg_activities a
+       ON a.deal_id = o.deal_id AND a.activity_timestamp < TIMESTAMP '2026-06-30'
+     WHERE o.outcome = 'open' GROUP BY ALL
+     HAVING coalesce(max(a.activity_timestamp) < TIMESTAMP '2026-06-30' - INTERVAL 30 DAY, true)"""
+)
+
+OPEN_VALUE_BY_STAGE = _with(
+    f"""SELECT o.stage_id, v.currency, count(*) AS deals, sum(v.value) AS total_value
+     FROM deal_outcomes o JOIN ({LATEST_DEAL_VALUES}) v ON o.deal_id = v.deal_id WHERE o.outcome = 'open' GROUP BY 1, 2"""
+)
+
+USER_EMAIL_CHANGES = _with(
+    """SELECT user_id, valid_from AS changed_at, old_email, email AS new_email
+     FROM (SELECT *, lag(email) OVER w AS old_email, row_number() OVER w AS position FROM dim_users
+           WINDOW w AS (PARTITION BY user_id ORDER BY valid_from ASC NULLS FIRST, user_name ASC NULLS FIRST, email ASC NULLS FIRST))
+     WHERE position > 1 AND email IS DISTINCT FROM old_email"""
+)
+
+STAGE_REGRESSIONS = _with(
+    """SELECT deal_id, changed_at, from_stage, to_stage
+     FROM (SELECT deal_id, valid_from AS changed_at, stage_id_event AS to_stage,
+                  lag(stage_id_event) OVER (PARTITION BY deal_id ORDER BY valid_from ASC NULLS FIRST, field_key ASC NULLS FIRST,
+                      stage_id_event ASC) AS from_stage
+           FROM dim_deal_history WHERE deal_id IS NOT NULL AND stage_id_event IS NOT NULL)
+     WHERE to_stage < from_stage"""
+)
+
+OWNER_WORKLOAD = _with(
+    """SELECT owner_id, count(*) AS open_deals,
+          (SELECT count(*) FROM stg_activities a WHERE a.user_id = o.owner_id AND a.activity_timestamp < TIMESTAMP '2026-06-30'
+             AND a.activity_timestamp >= TIMESTAMP '2026-06-30' - INTERVAL 30 DAY) AS recent_activities
+     FROM deal_outcomes o WHERE outcome = 'open' GROUP BY owner_id"""
+)
+
+DEALS_BY_CHANNEL = _with(
+    """SELECT c.channel_id, f.option_label AS channel_label, c.deals
+     FROM (SELECT channel_id, count(*) AS deals
+           FROM (SELECT deal_id, arg_max(change_value, (change_time, change_value)) AS channel_id FROM stg_deal_changes
+                 WHERE field_key = 'channel' AND change_value IS NOT NULL AND deal_id IS NOT NULL GROUP BY 1)
+           GROUP BY 1) c
+     LEFT JOIN stg_fields f ON f.field_key = 'channel' AND f.option_id = c.channel_id"""
+)
+
+STAGE_DWELL_TIME = _with(
+    """SELECT stage_id, count(DISTINCT deal_id) AS deals,
+          sum(greatest(epoch(coalesce(valid_to, TIMESTAMP '2026-06-30')) - epoch(valid_from), 0)) / 86400 AS total_days,
+          total_days / deals AS avg_days_per_deal
+     FROM dense_deal_history WHERE deal_id IS NOT NULL AND stage_id IS NOT NULL GROUP BY 1"""
+)
+
+OWNER_WIN_RATES = _with(
+    """SELECT o.owner_id, u.user_name, o.won, o.lost, o.open, o.won / nullif(o.won + o.lost, 0) AS win_rate
+     FROM (SELECT owner_id, count(*) FILTER (outcome = 'won') AS won, count(*) FILTER (outcome = 'lost') AS lost,
+                  count(*) FILTER (outcome = 'open') AS open FROM deal_outcomes GROUP BY 1) o
+     LEFT JOIN dim_users u ON u.is_current = 1 AND u.user_id = o.owner_id"""
+)
+
+LOST_REASON_SUMMARY = _with(
+    """SELECT o.lost_reason_id, r.reason_label, r.reason_category, o.deals
+     FROM (SELECT lost_reason_id, count(*) AS deals FROM deal_outcomes WHERE outcome = 'lost' GROUP BY 1) o
+     LEFT JOIN dim_lost_reasons r ON r.reason_id = o.lost_reason_id"""
+)
+
+OPEN_DEALS_DAILY_SNAPSHOT = _with(
+    """SELECT CAST(d.day AS DATE) AS snapshot_date, s.stage_id, count(*) AS open_deals
+     FROM (SELECT unnest(generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2026-06-29', INTERVAL 1 DAY)) AS day) d
+     JOIN deal_states s ON s.valid_from <= d.day + INTERVAL 1 DAY AND (s.valid_to IS NULL OR d.day + INTERVAL 1 DAY < s.valid_to)
+     WHERE s.outcome = 'open' GROUP BY 1, 2"""
+)
+
+ACTIVITIES_BY_DEAL_STAGE = _with(
+    """SELECT d.stage_id, count(*) AS activities, CAST(sum(a.is_done) AS BIGINT) AS done
+     FROM stg_activities a LEFT JOIN dense_deal_history d
+       ON d.deal_id = a.deal_id AND d.valid_from <= a.activity_timestamp AND (d.valid_to IS NULL OR a.activity_timestamp < d.valid_to)
+     GROUP BY 1"""
+)
+
+WEEKLY_CLOSED_DEALS = _with(
+    """SELECT CAST(date_trunc('week', closed_at) AS DATE) AS week_start, outcome, count(*) AS deals,
+          avg(days_to_close) AS avg_days_to_close
+     FROM deal_outcomes WHERE outcome <> 'open' GROUP BY 1, 2"""
+)
+
 QUERIES = {
     "stg_users": STG_USERS,
     "stg_activities": STG_ACTIVITIES,
@@ -396,4 +545,19 @@ QUERIES = {
     "deal_stage_funnel": DEAL_STAGE_FUNNEL,
     "latest_deal_values": LATEST_DEAL_VALUES,
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
+    "readable_audit_log": READABLE_AUDIT_LOG,
+    "open_value_movements": OPEN_VALUE_MOVEMENTS,
+    "deal_outcomes": DEAL_OUTCOMES,
+    "stale_open_deals": STALE_OPEN_DEALS,
+    "open_value_by_stage": OPEN_VALUE_BY_STAGE,
+    "user_email_changes": USER_EMAIL_CHANGES,
+    "stage_regressions": STAGE_REGRESSIONS,
+    "owner_workload": OWNER_WORKLOAD,
+    "deals_by_channel": DEALS_BY_CHANNEL,
+    "stage_dwell_time": STAGE_DWELL_TIME,
+    "owner_win_rates": OWNER_WIN_RATES,
+    "lost_reason_summary": LOST_REASON_SUMMARY,
+    "open_deals_daily_snapshot": OPEN_DEALS_DAILY_SNAPSHOT,
+    "activities_by_deal_stage": ACTIVITIES_BY_DEAL_STAGE,
+    "weekly_closed_deals": WEEKLY_CLOSED_DEALS,
 }

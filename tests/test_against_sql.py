@@ -37,6 +37,21 @@ JOBS = {
     "deal_stage_funnel": jobs.report_deal_stage_funnel,
     "latest_deal_values": jobs.report_latest_deal_values,
     "normalize_timestamps": jobs.report_normalize_timestamps,
+    "readable_audit_log": jobs.report_readable_audit_log,
+    "open_value_movements": jobs.report_open_value_movements,
+    "deal_outcomes": jobs.report_deal_outcomes,
+    "stale_open_deals": jobs.report_stale_open_deals,
+    "open_value_by_stage": jobs.report_open_value_by_stage,
+    "user_email_changes": jobs.report_user_email_changes,
+    "stage_regressions": jobs.report_stage_regressions,
+    "owner_workload": jobs.report_owner_workload,
+    "deals_by_channel": jobs.report_deals_by_channel,
+    "stage_dwell_time": jobs.report_stage_dwell_time,
+    "owner_win_rates": jobs.report_owner_win_rates,
+    "lost_reason_summary": jobs.report_lost_reason_summary,
+    "open_deals_daily_snapshot": jobs.report_open_deals_daily_snapshot,
+    "activities_by_deal_stage": jobs.report_activities_by_deal_stage,
+    "weekly_closed_deals": jobs.report_weekly_closed_deals,
 }
 
 
