@@ -1,10 +1,13 @@
 """Exact search for the vectors with the largest inner products, as a Voronoi join.
 
-Queries are grouped by the nearest of a few pivots.  For a query at most ``r`` from its pivot
-``p`` and a vector ``v``, the product lies within ``r * |v|`` of ``p . v``.  So each group has a
-bound that its queries' best products can't fall below, found from the best such values of
-each part of the data, and only vectors that may reach it are sent to the group.  There they
-meet the queries in blocks, and the best of all blocks are merged.
+Every vector belongs to the cell of its nearest pivot.  A cell is summed up by its size, its
+radius and the distances of its innermost vectors from the pivot ``p``.  The product of a query
+``q`` and a vector at distance ``d`` from ``p`` lies within ``|q| * d`` of ``q . p``.  So the
+innermost vectors of all cells give a product that the query's best can't fall below, and it
+is sent only to cells that may reach it.  Of a cell only the vectors that lie far enough out for
+one of its queries are sent.  Both meet in blocks, and the best of all blocks are merged.
+
+The fewer directions the vectors spread in, the more cells a query can leave out.
 """
 
 from __future__ import annotations
@@ -13,14 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmlake.session import new_run_dir, write_table
 
 SCALE = 256  # components become whole numbers of this fraction
-GROUP = 2000  # queries in a block
+GROUP = 10_000  # queries in a block
 BLOCK = 20_000  # vectors in a block
+CELL = 1000  # vectors for each pivot
 PIVOTS = 256  # at most
 
 
@@ -42,71 +46,97 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 5) -> DataFrame:
-    """The ``k`` vectors with the largest inner product for each query, but for itself.
+def _few_rows(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
 
-    Both tables have ``id`` and ``v``.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
-    ``score``; ties go to the smaller id, and a query has fewer rows if there are fewer vectors.
+
+def meeting_rows(vectors: DataFrame, queries: DataFrame, *, k: int = 5) -> tuple[DataFrame, DataFrame] | None:
+    """The queries and the vectors that must meet to find the best ``k``, or None without vectors.
+
+    Both have ``id``, ``v`` and the keys of the group to meet in: ``cell``, ``part`` and ``block``.
     """
     spark = vectors.sparkSession
-    n_queries, n_vectors = queries.count(), vectors.count()
-    found = queries.orderBy(F.xxhash64("id"), "id").limit(min(PIVOTS, 1 + n_queries // GROUP)).toArrow()
-    empty = "query_id bigint, rank int, vec_id bigint, score bigint"
+    found = vectors.orderBy(F.xxhash64("id"), "id").limit(min(PIVOTS, 1 + vectors.count() // CELL)).toArrow()
     if not found.num_rows:
-        return spark.createDataFrame([], empty)
+        return None
     pivots = np.unique(_matrix(found.column("v")), axis=0)
 
-    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                away = np.linalg.norm(_matrix(batch.column("v"))[:, None] - pivots, axis=2)
-                columns = [batch.column("id"), batch.column("v"), pa.array(away.argmin(1).astype(np.int32)), pa.array(away.min(1))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "v", "cell", "away"])
-
-    grouped = queries.select("id", "v").mapInArrow(group, "id bigint, v array<double>, cell int, away double")
-    grouped = write_table(grouped, new_run_dir(spark, "nearest_vectors"))
-    cells = {r["cell"]: r for r in grouped.groupBy("cell").agg(F.max("away").alias("away"), F.count("*").alias("n")).collect()}
-    used = sorted(cells)
-    radius, centres = np.array([cells[c]["away"] for c in used]), pivots[used]
-
-    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each group the best products that its queries reach for certain in this part."""
-        best = np.full((0, len(used)), -np.inf)
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 v = _matrix(batch.column("v"))
-                sure = v @ centres.T - np.linalg.norm(v, axis=1)[:, None] * radius
-                best = np.sort(np.vstack([best, sure]), axis=0)[-k - 1 :]
-        cell, value = np.tile(np.array(used, np.int32), len(best)), best.ravel()
-        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(value)], ["cell", "value"])
-
-    # The query itself may be among them, hence one more than k.
-    rank = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("value")))
-    sure = vectors.select("v").mapInArrow(least, "cell int, value double").withColumn("rank", rank).where(F.col("rank") == k + 1)
-    bounds = {r["cell"]: r["value"] for r in sure.collect()}
-    bound = np.array([bounds.get(c, -np.inf) for c in used])
-    parts = np.array([1 + cells[c]["n"] // GROUP for c in used])
-    blocks = 1 + n_vectors // BLOCK
+                cell = ((pivots**2).sum(axis=1) - 2 * v @ pivots.T).argmin(axis=1)
+                away = np.linalg.norm(v - pivots[cell], axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell.astype(np.int32)), pa.array(away)], ["id", "v", "cell", "away"])
+
+    placed = vectors.select("id", "v").mapInArrow(place, "id bigint, v array<double>, cell int, away double")
+    placed = write_table(placed, new_run_dir(spark, "nearest_vectors"))
+    size, radius = np.zeros(len(pivots), np.int64), np.full(len(pivots), -np.inf)
+    for r in placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("away")).collect():
+        size[r["cell"]], radius[r["cell"]] = r["n"], r["away"]
+    # One more than k, as the query itself may be among them.
+    place_in_cell = F.row_number().over(Window.partitionBy("cell").orderBy("away"))
+    inner = placed.select("id", "cell", "away", place_in_cell.alias("n")).where(F.col("n") <= k + 1).collect()
+    inner_id, inner_cell, inner_away = (np.array([r[c] for r in inner]) for c in ("id", "cell", "away"))
+
+    def reach(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cells that each query needs, and how far out its best vectors lie there at least."""
+        q = _matrix(batch.column("v"))
+        centre, length = q @ pivots.T, np.linalg.norm(q, axis=1)[:, None]
+        sure = np.full(length.shape, -np.inf)
+        if len(inner) >= k:
+            products = centre[:, inner_cell] - length * inner_away
+            products[batch.column("id").to_numpy()[:, None] == inner_id] = -np.inf
+            sure = np.partition(products, -k, axis=1)[:, -k:][:, :1]
+            sure -= 1e-6 * (1 + np.abs(sure))
+        away = np.where(length > 0, (sure - centre) / np.maximum(length, 1e-9), -np.inf)
+        row, cell = np.nonzero(away <= radius)
+        return row, cell, away[row, cell]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few_rows(batches):
+            _, cell, away = reach(batch)
+            yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32)), pa.array(away)], ["cell", "away"])
+
+    asking, least = np.zeros(len(pivots), np.int64), np.full(len(pivots), np.inf)
+    needs = queries.select("id", "v").mapInArrow(count, "cell int, away double")
+    for r in needs.groupBy("cell").agg(F.count("*").alias("n"), F.min("away").alias("away")).collect():
+        asking[r["cell"]], least[r["cell"]] = r["n"], r["away"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector once for each block of queries that it may be near to."""
-        for batch in batches:
-            if batch.num_rows:
-                v = _matrix(batch.column("v"))
-                most = v @ centres.T + np.linalg.norm(v, axis=1)[:, None] * radius
-                row, cell = np.nonzero(most >= bound - 1e-6 * (1 + np.abs(bound)))
-                times = parts[cell]
-                row, cell = np.repeat(row, times), np.repeat(cell, times)
-                part = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
-                columns = [batch.column("id").take(pa.array(row)), batch.column("v").take(pa.array(row)), pa.array(np.array(used, np.int32)[cell]), pa.array(part)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "v", "cell", "part"])
-
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
-    sent = vectors.select("id", "v").mapInArrow(send, "id bigint, v array<double>, cell int, part bigint").select("*", block)
-    sizes = F.create_map(*[F.lit(int(x)) for c, n in zip(used, parts) for x in (c, n)])
-    part = F.pmod(F.xxhash64("id"), sizes[F.col("cell")]).cast("bigint").alias("part")
-    numbers = F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))
-    asked = grouped.select("id", "v", "cell", part, F.explode(numbers).alias("block"))
+        for batch in _few_rows(batches):
+            row, cell, _ = reach(batch)
+            for i in range(0, len(row), BLOCK):
+                some = pa.array(row[i : i + BLOCK])
+                columns = [batch.column("id").take(some), batch.column("v").take(some), pa.array(cell[i : i + BLOCK].astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "v", "cell"])
+
+    def of_cell(values: np.ndarray) -> Column:
+        return F.element_at(F.array(*(F.lit(x) for x in values.tolist())), F.col("cell") + 1)
+
+    # Queries and vectors of a cell are dealt to parts and blocks, and each part meets each block.
+    parts, blocks = of_cell(1 + asking // GROUP), of_cell(1 + size // BLOCK)
+    dealt = F.xxhash64("id")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1))
+    asked = queries.select("id", "v").mapInArrow(send, "id bigint, v array<double>, cell int")
+    asked = asked.select("id", "v", "cell", F.pmod(dealt, parts).alias("part"), every(blocks).alias("block"))
+    sent = placed.where(F.col("away") >= of_cell(least)).select("id", "v", "cell", every(parts).alias("part"), F.pmod(dealt, blocks).alias("block"))
+    return asked, sent
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 5) -> DataFrame:
+    """The ``k`` vectors with the largest inner product for each query, but for itself.
+
+    Both tables have ``id`` and ``v``.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
+    ``score``; ties go to the smaller id, and a query has fewer rows if there are fewer vectors.
+    """
+    empty = "query_id bigint, rank int, vec_id bigint, score bigint"
+    rows = meeting_rows(vectors, queries, k=k)
+    if rows is None:
+        return vectors.sparkSession.createDataFrame([], empty)
+    asked, sent = rows
 
     def solve(left: pa.Table, right: pa.Table) -> pa.Table:
         query, rank, vector, score = np.zeros((4, 0), np.int64)

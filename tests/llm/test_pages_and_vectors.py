@@ -58,7 +58,8 @@ def test_templates_of_a_host_go(spark):
 
 def test_nearest_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest_vectors, "GROUP", 10)
-    monkeypatch.setattr(nearest_vectors, "BLOCK", 100)
+    monkeypatch.setattr(nearest_vectors, "BLOCK", 20)
+    monkeypatch.setattr(nearest_vectors, "CELL", 10)
     rnd = np.random.default_rng(0)
     centres = rnd.normal(size=(4, 6))
     x = np.round(centres[rnd.integers(4, size=300)] + rnd.normal(0, 0.1, (300, 6)), 2)
@@ -74,6 +75,15 @@ def test_nearest_equals_brute_force(spark, monkeypatch):
         best = [j for j in np.lexsort((np.arange(300), -score)) if j != i][:5]
         expected |= {(i, k + 1, int(j), int(score[j])) for k, j in enumerate(best)}
     assert {(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found} == expected
+    # Queries meet less than half of all vectors, as these lie in four directions.
+    keys = ["cell", "part", "block"]
+    asked, sent = (rows.groupBy(*keys).count() for rows in nearest_vectors.meeting_rows(vectors, vectors.where("id % 5 = 0")))
+    met = asked.join(sent.withColumnRenamed("count", "n"), keys).selectExpr("sum(count * n)").first()[0]
+    assert met < 0.5 * 60 * 300
+    # Repeats of a query's own row don't count as its neighbours.
+    again = vectors.unionByName(vectors.where("id = 5")).unionByName(vectors.where("id = 5"))
+    one = nearest_vectors.nearest(again, vectors.where("id = 5"), k=2).collect()
+    assert {tuple(r) for r in one} == {e for e in expected if e[0] == 5 and e[1] <= 2}
     few = vectors.where("id < 3")
     assert nearest_vectors.nearest(few, few).count() == 6
     assert nearest_vectors.nearest(few.limit(0), few.limit(0)).count() == 0
