@@ -4,6 +4,9 @@ Each model sees which words and beginnings of words a text has, and what the mod
 categories before it say.  In training these earlier answers come from models that didn't
 see the document (out-of-fold predictions), so that later models learn how far to trust
 them.
+
+The labels say only whether a text is toxic.  The categories before that one are kinds of toxic
+texts, found by clustering the labelled ones by their terms.
 """
 
 from __future__ import annotations
@@ -25,11 +28,8 @@ SAMPLE = 6000  # labelled documents that the models are fitted to, at most
 FOLDS = 3
 LIMIT = 0.5  # a text that is likelier toxic than this is rejected
 
-#: Words that tell the categories of toxic documents apart where only one label is given.
-CATEGORY_WORDS = {
-    "insult": ["clown", "idiot", "loser", "moron", "stupid"],
-    "contempt": ["disgusting", "pathetic", "scum", "trash", "worthless"],
-}
+KINDS = 2  # of toxic texts, told apart by the terms that they share
+CATEGORIES = [*(f"kind_{i + 1}" for i in range(KINDS)), "toxic"]
 
 
 def terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +72,6 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 class Chain:
     """``column`` has the place of each bucket among the terms, or -1."""
 
-    categories: list[str]
     column: np.ndarray
     weights: list[np.ndarray]
 
@@ -88,10 +87,26 @@ class Chain:
         return x[:, x.shape[1] - len(self.weights) :]
 
 
-def fit_chain(text: np.ndarray, bucket: np.ndarray, labels: np.ndarray, categories: list[str]) -> Chain:
-    """Fits the chain to the terms of some texts and their ``labels`` (a column for each category)."""
-    n = len(labels)
-    last = labels[:, -1].astype(bool)
+def kinds_of(x: np.ndarray, kinds: int = KINDS, steps: int = 20) -> np.ndarray:
+    """A 0/1 column for each of several clusters of the rows of ``x``, by the cosine between them.
+
+    The first centre is the row nearest to the mean, each further one the row least like those before.
+    """
+    x = x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+    centres = x[[np.argmax(x @ x.mean(axis=0))]]
+    while len(centres) < kinds:
+        centres = np.vstack([centres, x[np.argmin((x @ centres.T).max(axis=1))]])
+    for _ in range(steps):
+        nearest = (x @ centres.T).argmax(axis=1)
+        sums = np.stack([x[nearest == k].sum(axis=0) for k in range(kinds)])
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > 0, sums / np.maximum(length, 1e-9), centres)
+    return np.eye(kinds, dtype=int)[nearest]
+
+
+def fit_chain(text: np.ndarray, bucket: np.ndarray, toxic: np.ndarray) -> Chain:
+    """Fits the chain to the terms of some texts and whether each is ``toxic``, which some are."""
+    n, last = len(toxic), toxic.astype(bool)
     with_label = np.bincount(bucket, weights=last[text], minlength=BUCKETS)
     count = np.bincount(bucket, minlength=BUCKETS)
     # How much more often a term is in toxic texts than by chance, in standard deviations.
@@ -100,9 +115,12 @@ def fit_chain(text: np.ndarray, bucket: np.ndarray, labels: np.ndarray, categori
     best = np.argsort(-np.where(count >= 3, surprise, 0), kind="stable")[:TERMS]
     column = np.full(BUCKETS, -1, np.int16)
     column[best] = np.arange(len(best))
-    chain = Chain(categories, column, [])
+    chain = Chain(column, [])
     x, fold = chain.table(text, bucket, n), np.arange(n) % FOLDS
-    for y in labels.T.astype(float):
+    labels = np.zeros((n, len(CATEGORIES)))
+    labels[last, :-1] = kinds_of(x[last])
+    labels[:, -1] = last
+    for y in labels.T:
         chain.weights.append(fit_linear(x, y))
         unseen = np.zeros(n)
         for k in range(FOLDS):
@@ -112,20 +130,12 @@ def fit_chain(text: np.ndarray, bucket: np.ndarray, labels: np.ndarray, categori
     return chain
 
 
-def label_categories(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and a 0/1 column for each category, from ``labels`` (``doc_id``, ``toxic``)."""
-    words = F.split(F.lower("text"), r"[^\p{L}]+")
-    found = {c: (F.col("toxic") * F.arrays_overlap(words, F.array(*map(F.lit, w))).cast("int")) for c, w in CATEGORY_WORDS.items()}
-    return docs.join(F.broadcast(labels), "doc_id").where("text is not null").select("doc_id", "text", *[v.alias(k) for k, v in found.items()], "toxic")
-
-
 def train(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE) -> Chain | None:
     """A chain from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     At most ``sample`` labelled documents are used, chosen by a hash of their id.  Without
     both toxic and other documents there is no chain.
     """
-    categories = [*CATEGORY_WORDS, "toxic"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,18 +143,18 @@ def train(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE) -> Chain
                 text, bucket = terms(part.column("text"))
                 bounds = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(bucket.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column(c) for c in ("doc_id", *categories)] + [lists], ["doc_id", *categories, "terms"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("toxic"), lists], ["doc_id", "toxic", "terms"])
 
     chosen = labels.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = label_categories(docs, chosen.select("doc_id", F.col("toxic").cast("int")))
-    schema = "doc_id bigint, " + ", ".join(f"{c} int" for c in categories) + ", terms array<int>"
-    found = rows.mapInArrow(read, schema).toArrow().sort_by("doc_id").combine_chunks()
-    y = np.column_stack([found.column(c).to_numpy() for c in categories])
-    if not len(y) or not 0 < y[:, -1].sum() < len(y):
+    chosen = F.broadcast(chosen.select("doc_id", F.col("toxic").cast("int")))
+    rows = docs.join(chosen, "doc_id").where("text is not null").select("doc_id", "text", "toxic")
+    found = rows.mapInArrow(read, "doc_id bigint, toxic int, terms array<int>").toArrow().sort_by("doc_id").combine_chunks()
+    toxic = found.column("toxic").to_numpy()
+    if not len(toxic) or not 0 < toxic.sum() < len(toxic):
         return None
     lists = found.column("terms").combine_chunks()
-    text = np.repeat(np.arange(len(y)), lists.value_lengths().to_numpy())
-    return fit_chain(text, lists.flatten().to_numpy().astype(np.int64), y, categories)
+    text = np.repeat(np.arange(len(toxic)), lists.value_lengths().to_numpy())
+    return fit_chain(text, lists.flatten().to_numpy().astype(np.int64), toxic)
 
 
 def score(docs: DataFrame, chain: Chain | None, *, limit: float = LIMIT, added: tuple[str, str] = ("toxicity", "rejected")) -> DataFrame:
@@ -153,22 +163,21 @@ def score(docs: DataFrame, chain: Chain | None, *, limit: float = LIMIT, added:
     ``added`` names both columns; any of ``docs`` with these names is replaced.  Null and empty texts have no terms and are never rejected.
     Without a chain every probability is 0.
     """
-    categories = chain.categories if chain else [*CATEGORY_WORDS, "toxic"]
     names = [c for c in docs.columns if c not in added]
     docs = docs.select(names)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                p = np.zeros((part.num_rows, len(categories)))
+                p = np.zeros((part.num_rows, len(CATEGORIES)))
                 if chain:
                     p = chain.predict(chain.table(*terms(part.column("text"), chain.column >= 0), part.num_rows))
                 p[np.diff(split_words(part.column("text")).first) == 0] = 0
-                given = pa.StructArray.from_arrays([pa.array(c) for c in p.T], categories)
+                given = pa.StructArray.from_arrays([pa.array(c) for c in p.T], CATEGORIES)
                 columns = [part.column(i) for i in range(len(names))] + [given, pa.array(p[:, -1] > limit)]
                 yield pa.RecordBatch.from_arrays(columns, [*names, *added])
 
-    kind = "struct<" + ",".join(f"{c}:double" for c in categories) + ">"
+    kind = "struct<" + ",".join(f"{c}:double" for c in CATEGORIES) + ">"
     schema = docs.withColumns({added[0]: F.lit(None).cast(kind), added[1]: F.lit(None).cast("boolean")}).schema
     return docs.mapInArrow(apply, schema)
 

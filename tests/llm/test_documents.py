@@ -234,6 +234,16 @@ def test_toxicity_on_held_out_documents(spark, data_dir, docs, empty):
     assert toxicity.train(empty, tables[1]) is None and toxicity.score(docs, None).where("rejected").count() == 0
 
 
+def test_kinds_of_toxic_texts():
+    # Made-up texts: two groups that share no term but the last one, and a row without terms.
+    x = np.zeros((9, 7))
+    x[:4, :3], x[4:8, 3:6], x[:8, 6] = 1, 1, 1
+    x[0, 0] = x[5, 4] = 0
+    found = toxicity.kinds_of(x, 2)
+    assert (found.sum(axis=1) == 1).all() and len({*found[:4, 0]}) == len({*found[4:8, 0]}) == 1 and found[0, 0] != found[4, 0]
+    assert toxicity.kinds_of(x[:1], 2).sum() == 1
+
+
 def test_languages_on_held_out_documents(spark, data_dir, docs, empty):
     known = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     found = language_id.train(known.where("doc_id % 3 != 1"))
