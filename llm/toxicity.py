@@ -92,10 +92,13 @@ def kinds_of(x: np.ndarray, kinds: int = KINDS, steps: int = 20) -> np.ndarray:
 
     The first centre is the row nearest to the mean, each further one the row least like those before.
     """
-    x = x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+    length = np.linalg.norm(x, axis=1, keepdims=True)
+    x = x / np.maximum(length, 1e-9)
     centres = x[[np.argmax(x @ x.mean(axis=0))]]
     while len(centres) < kinds:
-        centres = np.vstack([centres, x[np.argmin((x @ centres.T).max(axis=1))]])
+        # A row without terms is like no other, but no centre.
+        like = np.where(length[:, 0] > 0, (x @ centres.T).max(axis=1), 2)
+        centres = np.vstack([centres, x[np.argmin(like)]])
     for _ in range(steps):
         nearest = (x @ centres.T).argmax(axis=1)
         sums = np.stack([x[nearest == k].sum(axis=0) for k in range(kinds)])
