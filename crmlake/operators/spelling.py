@@ -18,8 +18,9 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     places = F.sequence(F.lit(1), F.length("text"))
     without = F.transform(places, lambda i: F.concat(F.substring("text", F.lit(1), i - 1), F.substring("text", i + 1, F.length("text"))))
     left_out = distinct.where(F.length("text") > 0).select("text", F.posexplode(without).alias("place", "rest"))
-    inserted = left_out.join(distinct.select(F.col("text").alias("other")), F.col("rest") == F.col("other"))
+    # Remainders are many times the texts, which size estimates don't see: they must never be broadcast.
+    inserted = left_out.join(distinct.select(F.col("text").alias("other")).hint("merge"), F.col("rest") == F.col("other"))
     same_rest = left_out.select(F.col("text").alias("other"), "place", "rest")
-    replaced = left_out.join(same_rest, ["place", "rest"]).where("text < other")
+    replaced = left_out.join(same_rest.hint("merge"), ["place", "rest"]).where("text < other")
     pairs = inserted.select("text", "other").unionByName(replaced.select("text", "other"))
     return pairs.select(F.least("text", "other").alias("text_1"), F.greatest("text", "other").alias("text_2")).distinct()

@@ -108,6 +108,14 @@ def test_every_single_typing_error_is_found(spark):
     assert {tuple(r) for r in one_edit_pairs(spark.createDataFrame([(t,) for t in texts], "t string"), "t").collect()} == expected
 
 
+def test_remainders_are_never_broadcast(spark, capsys):
+    pairs = one_edit_pairs(spark.createDataFrame([("ann",), ("anm",)], "t string"), "t")
+    assert pairs.count() == 1
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_misspelt_emails_of_different_users(spark):
     rows = [(1, "ann@x.org"), (1, "an@x.org"), (2, "ann@x.org"), (3, "amn@x.org"), (3, "amn@x.org"), (4, None), (None, "anm@x.org")]
     found = deal_analysis.misspelt_user_emails(spark.createDataFrame(rows, "user_id long, email string"))
