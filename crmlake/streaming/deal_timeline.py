@@ -71,10 +71,11 @@ def activity_followups(events: DataFrame, days: int = FOLLOWUP_DAYS) -> DataFram
     """
     relevant = events.where((F.col("is_done") == 1) | F.col("stage_id_event").isNotNull())
     # Changes come before activities of the same second, and in the order of the deal history.
-    order = ["at", _is_activity(), "field_key", *marts.DEAL_EVENT_COLUMNS]
-    later = Window.partitionBy("deal_id").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+    order = [F.col("at"), _is_activity(), F.col("field_key"), *map(F.col, marts.DEAL_EVENT_COLUMNS)]
+    # Latest first: what follows an event was then seen before it, so each row is looked at once.
+    later = Window.partitionBy("deal_id").orderBy(*[c.desc() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
     change = F.when(F.col("stage_id_event").isNotNull(), F.struct("at", "stage_id_event"))
-    scanned = relevant.withColumn("_next", F.first(change, ignorenulls=True).over(later)).where(_is_activity())
+    scanned = relevant.withColumn("_next", F.last(change, ignorenulls=True).over(later)).where(_is_activity())
     in_time = F.col("_next.at") <= F.timestamp_add("DAY", F.lit(days), F.col("at"))
     return scanned.select(
         "activity_id",

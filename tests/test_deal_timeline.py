@@ -69,6 +69,13 @@ def test_results_equal_a_plain_search(spark):
     assert spark_rows(deal_timeline.activity_followups(events).select(FOLLOWUP_COLUMNS)) == followups_by_hand(changes, acts)
 
 
+def test_followups_look_at_each_event_once(spark, capsys):
+    """A frame that ends with the last row is read again for every row of the deal."""
+    deal_timeline.activity_followups(deal_timeline.timeline(*tables(spark, *made_logs()))).explain()
+    plan = capsys.readouterr().out
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_late_rows_withdraw_alerts(spark, scratch):
     """Rows arrive newest first, in two parts, with a restart in between."""
     changes, acts = made_logs()
