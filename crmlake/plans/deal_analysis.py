@@ -111,32 +111,36 @@ def winning_activity_sequences(outcomes: DataFrame, stg_activities: DataFrame, *
     Each activity is strictly later than the one before, others may lie between, and all are done
     before the deal closed.  A sequence can only be frequent if its beginning is, so each step
     extends only what enough won deals have.  A deal has a sequence if it has one that takes
-    every activity as early as possible, so one time for each deal and sequence is enough.
+    every activity as early as possible, so one time for each deal and sequence is enough, and
+    the last activity of a type tells whether that type comes third.
     """
     closed = outcomes.where(F.col("outcome").isin("won", "lost")).select("deal_id", "closed_at", (F.col("outcome") == "won").alias("won"))
     least = min_support * closed.where("won").count()
     done = stg_activities.where((F.col("is_done") == 1) & F.col("activity_type_label").isNotNull())
     events = (
         done.join(closed, "deal_id").where(F.col("activity_timestamp") < F.col("closed_at"))
-        .select("deal_id", "won", F.col("activity_type_label").alias("type"), F.col("activity_timestamp").alias("time")).distinct()
+        .select("deal_id", "won", F.col("activity_type_label").alias("type"), F.col("activity_timestamp").alias("time"))
     )
 
     def frequent(found: DataFrame, types: list[str]) -> DataFrame:
         counts = found.groupBy(*types).agg(F.count_if("won").alias("won_deals"), F.count("*").alias("closed_deals"))
         return counts.where((F.col("won_deals") >= least) & (F.col("won_deals") > 0))
 
-    names, result = ["first_type", "second_type", "third_type"], None
-    found = events.groupBy("deal_id", "won", F.col("type").alias("first_type")).agg(F.min("time").alias("reached"))
-    single = frequent(found, names[:1]).select(F.col("first_type").alias("type"))
-    events = events.join(F.broadcast(single), "type", "left_semi")  # at most 1 / min_support types a deal has
-    for n in (2, 3):
-        kept = found.join(frequent(found, names[: n - 1]).select(names[: n - 1]), names[: n - 1], "left_semi").drop("won")
-        found = (
-            kept.join(events, "deal_id").where(F.col("time") > F.col("reached"))
-            .groupBy("deal_id", "won", *names[: n - 1], F.col("type").alias(names[n - 1])).agg(F.min("time").alias("reached"))
-        )
-        some = frequent(found, names[:n])
-        result = some if result is None else result.unionByName(some, allowMissingColumns=True)
+    def kept(found: DataFrame, types: list[str], some: DataFrame) -> DataFrame:
+        return found.join(F.broadcast(some.select(types)), types, "left_semi")  # at most 1 / min_support for each deal's sequence
+
+    names = ["first_type", "second_type", "third_type"]
+    first = events.groupBy("deal_id", "won", F.col("type").alias("first_type")).agg(F.min("time").alias("reached"))
+    single = frequent(first, names[:1])
+    events = kept(events, ["type"], single.withColumnRenamed("first_type", "type")).drop("won")
+    second = (
+        kept(first, names[:1], single).join(events, "deal_id").where(F.col("time") > F.col("reached"))
+        .groupBy("deal_id", "won", "first_type", F.col("type").alias("second_type")).agg(F.min("time").alias("reached"))
+    )
+    pairs = frequent(second, names[:2])
+    last = events.groupBy("deal_id", F.col("type").alias("third_type")).agg(F.max("time").alias("last"))
+    third = kept(second, names[:2], pairs).join(last, "deal_id").where(F.col("last") > F.col("reached"))
+    result = pairs.unionByName(frequent(third, names), allowMissingColumns=True)
     return result.select(*names, "won_deals", "closed_deals", (F.col("won_deals") / F.col("closed_deals")).alias("win_rate"))
 
 

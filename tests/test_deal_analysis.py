@@ -96,6 +96,16 @@ def test_sequences_before_a_win(spark):
     assert spark_rows(found) == rows_of_records((*c, w, n, w / n) for c, (w, n) in counts.items() if w >= 0.2 * won and w)
 
 
+def test_sequences_of_three_keep_no_time_for_each_deal(spark, capsys):
+    """Each deal has up to as many as the cube of the number of types."""
+    outcomes = spark.createDataFrame([(1, "won", START)], "deal_id long, outcome string, closed_at timestamp_ntz")
+    acts = spark.createDataFrame([(1, "call", 1, START)], "deal_id long, activity_type_label string, is_done int, activity_timestamp timestamp_ntz")
+    deal_analysis.winning_activity_sequences(outcomes, acts).explain("extended")
+    grouped = [line for line in capsys.readouterr().out.splitlines() if "Aggregate [" in line and "min(" in line]
+    assert any("AS second_type" in line for line in grouped)
+    assert not any("AS third_type" in line for line in grouped)
+
+
 def test_every_single_typing_error_is_found(spark):
     rnd = random.Random(10)
     texts = ["", "a", "é", None] + ["".join(rnd.choices("abé", k=rnd.randrange(1, 6))) for _ in range(120)]
