@@ -7,6 +7,7 @@ shuffle; ordered per-deal questions use ``ordered_scan``.
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -506,11 +507,16 @@ def history_integrity_report(
 
 
 def approx_distinct_deals_per_user(stg_activities: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct deals per user (HyperLogLog++, relative error ``rsd``)."""
+    """Approximate distinct deals per user (HyperLogLog sketches, relative error ``rsd``).
+
+    A sketch grows with its user's deals up to a fixed limit, so the many users with few deals
+    take little memory.
+    """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
     return (
         stg_activities.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.approx_count_distinct("deal_id", rsd).cast("bigint").alias("approx_deals"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("deal_id", registers)).cast("bigint").alias("approx_deals"))
     )
 
 

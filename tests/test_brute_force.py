@@ -124,3 +124,10 @@ def test_approximate_reports_within_bounds(spark, data_dir):
     n = len(acts)
     assert abs(sample - 0.01 * n) <= 4 * (0.0099 * n) ** 0.5
     assert sample == reports.sample_activity_audit(wh.stg_activities).count()
+
+
+def test_estimates_of_distinct_deals_are_close_for_users_with_few(spark):
+    acts = [(user, deal) for user, deals in ((1, 3), (2, 300), (3, 1500)) for deal in range(deals)] * 2 + [(3, None), (4, None), (None, 1)]
+    rows = spark.createDataFrame(acts, "user_id long, deal_id long")
+    found = dict(map(tuple, reports.approx_distinct_deals_per_user(rows).collect()))
+    assert found == {1: 3, 2: 300, 3: 1500, 4: 0}
