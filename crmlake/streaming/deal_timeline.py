@@ -15,10 +15,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from crmlake.operators.temporal import point_in_time_join, scd2
-from crmlake.plans import history, incremental, marts
+from crmlake.operators.running import DEFAULT_HOT_KEY_ROWS, forward_fill, hot_keys, next_value, ordered_scan
+from crmlake.plans import incremental, marts
 from crmlake.plans.staging import stg_activities, stg_deal_changes
 from crmlake.session import path_exists
 from crmlake.sources.raw import raw_schema
@@ -44,24 +44,29 @@ def inactivity_alerts(events: DataFrame, until: datetime, days: int = SILENT_DAY
 
     The stage and owner are those at ``alert_at``.
     """
-    times = events.select("deal_id", F.col("at").alias("silent_since")).distinct()
-    following = F.lead("silent_since").over(Window.partitionBy("deal_id").orderBy("silent_since"))
-    alert_at = F.timestamp_add("DAY", F.lit(days), F.col("silent_since"))
-    silences = times.withColumns({"_next": following, "alert_at": alert_at}).where(
-        (F.col("_next").isNull() | (F.col("_next") >= F.col("alert_at"))) & (F.col("alert_at") <= F.lit(until).cast("timestamp_ntz"))
+    state = {"stage_id": "stage_id_event", "owner_id": "user_id_event", "lost_reason_id": "lost_reason_id_event"}
+    # The deal history orders changes of one field in the same second by value, so the highest is the last.
+    moments = events.groupBy("deal_id", "at").agg(
+        *[F.max(event).alias(event) for event in state.values()], F.max(F.when(~_is_activity(), F.lit(True))).alias("is_change")
     )
-    changes = events.where(~_is_activity()).select("deal_id", "field_key", *marts.DEAL_EVENT_COLUMNS, F.col("at").alias("valid_from"))
-    versions = scd2(changes, "deal_id", "valid_from", marts.deal_history_order()[1:], "deal_snapshot_sk")
-    found = point_in_time_join(
-        silences.drop("_next"),
-        history.dense_deal_history(versions.select(*marts.DEAL_HISTORY_COLUMNS)),
-        fact_key="deal_id",
-        fact_time="alert_at",
-        version_key="deal_id",
-        carry=["valid_from", "stage_id", "owner_id", "lost_reason_id"],
+    state["is_known"] = "is_change"
+    scanned = ordered_scan(
+        moments,
+        ["deal_id"],
+        [F.col("at")],
+        {name: forward_fill(event) for name, event in state.items()} | {"_next": next_value(F.struct("at", *state.values()))},
+        split_by="at",
+        hot=hot_keys(events, ["deal_id"], DEFAULT_HOT_KEY_ROWS),
     )
-    is_open = F.col("valid_from").isNotNull() & F.col("lost_reason_id").isNull() & ~F.col("stage_id").eqNullSafe(marts.WON_STAGE)
-    return found.where(is_open).select("deal_id", "silent_since", "alert_at", "stage_id", "owner_id")
+    alert_at = F.timestamp_add("DAY", F.lit(days), F.col("at"))
+    silences = scanned.withColumn("alert_at", alert_at).where(
+        (F.col("_next").isNull() | (F.col("_next.at") >= F.col("alert_at"))) & (F.col("alert_at") <= F.lit(until).cast("timestamp_ntz"))
+    )
+    # A change at the very moment of the alert is in force then.
+    changed = F.col("_next.at") == F.col("alert_at")
+    found = silences.withColumns({name: F.coalesce(F.when(changed, F.col(f"_next.{event}")), F.col(name)) for name, event in state.items()})
+    is_open = F.col("is_known") & F.col("lost_reason_id").isNull() & ~F.col("stage_id").eqNullSafe(marts.WON_STAGE)
+    return found.where(is_open).select("deal_id", F.col("at").alias("silent_since"), "alert_at", "stage_id", "owner_id")
 
 
 def activity_followups(events: DataFrame, days: int = FOLLOWUP_DAYS) -> DataFrame:
@@ -119,24 +124,27 @@ def start_deal_results(
         name = F.md5(F.lit(batch))
         logged = rows.withColumns({incremental.BUCKET: incremental.bucket_of("deal_id", buckets), "batch": name})
         logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(incremental.BUCKET, "batch").parquet(log_path)
-        log = spark.read.schema(StructType([*rows.schema.fields, StructField(incremental.BUCKET, IntegerType())])).parquet(log_path)
+        parts = [StructField(incremental.BUCKET, IntegerType()), StructField("batch", StringType())]
+        log = spark.read.schema(StructType([*rows.schema.fields, *parts])).parquet(log_path)
+        # Read back from the log, the arriving rows are parsed once however often they are used.
+        arrived = log.where(F.col("batch") == name)
 
         def rebuild(_old: DataFrame, new: DataFrame) -> DataFrame:
             touched = new.select(F.col("deal_id").alias("_k")).distinct()
-            parts = new.select(incremental.bucket_of("deal_id", buckets).alias(incremental.BUCKET)).distinct()
-            known = log.join(F.broadcast(parts), incremental.BUCKET, "left_semi").drop(incremental.BUCKET)
+            touched_parts = new.select(incremental.BUCKET).distinct()
+            known = log.join(F.broadcast(touched_parts), incremental.BUCKET, "left_semi").drop(incremental.BUCKET, "batch")
             events = known.join(touched, F.col("deal_id") == F.col("_k"), "left_semi")
-            return _with_every_deal(derive(events), events)
+            return _with_every_deal(derive(events), new)
 
-        incremental.merge_keys(spark, table_path, rows, "deal_id", rebuild, buckets, schema, batch)
+        incremental.merge_keys(spark, table_path, arrived, "deal_id", rebuild, buckets, schema, batch)
 
     return run_query(arriving.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint), once).start()
 
 
 def _with_every_deal(result: DataFrame, events: DataFrame) -> DataFrame:
-    """A deal without a result keeps an empty row, so that its earlier rows are replaced."""
+    """Each deal also has an empty row, so that its earlier rows are replaced if it has no result."""
     deals = events.select("deal_id").distinct()
-    return deals.join(result.withColumn("has_result", F.lit(True)), "deal_id", "left")
+    return result.withColumn("has_result", F.lit(True)).unionByName(deals, allowMissingColumns=True)
 
 
 def read_deal_results(spark: SparkSession, table_path: str) -> DataFrame:

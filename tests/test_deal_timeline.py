@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from crmlake.plans import incremental
 from crmlake.streaming import deal_timeline
 from tests.helpers import rows_of_records, spark_rows
 
@@ -90,3 +91,21 @@ def test_late_rows_withdraw_alerts(spark, scratch):
         ).awaitTermination()
     found = deal_timeline.read_deal_results(spark, f"{scratch}/alerts")
     assert spark_rows(found.select("deal_id", "silent_since", "alert_at", "stage_id", "owner_id")) == alerts_by_hand(changes, acts)
+
+
+def test_arriving_rows_are_parsed_once(spark, scratch, monkeypatch):
+    """Merges use a trigger's rows several times, so they get them as logged, not as raw text."""
+    for name, part in zip(("changes", "activity"), tables(spark, *made_logs())):
+        part.coalesce(1).write.parquet(f"{scratch}/{name}")
+    read, merge = [], incremental.merge_keys
+
+    def noted(session, path, new_rows, *rest):
+        read.extend(new_rows.inputFiles())
+        return merge(session, path, new_rows, *rest)
+
+    monkeypatch.setattr(incremental, "merge_keys", noted)
+    deal_timeline.start_deal_results(
+        spark, f"{scratch}/changes", f"{scratch}/activity", f"{scratch}/alerts", f"{scratch}/checkpoint",
+        lambda events: deal_timeline.inactivity_alerts(events, UNTIL), buckets=2,
+    ).awaitTermination()
+    assert read and all("/alerts_log/" in file for file in read)
