@@ -1,9 +1,9 @@
 """Structured Streaming jobs over arriving CRM exports.
 
 Every job keeps its progress in a checkpoint folder, so a stopped job resumes where it
-left off: a file is landed once, a row is counted once.  Aggregating jobs keep their
-state in the state store and publish the full result to a table on every trigger with
-an overwrite, which is idempotent if a trigger is replayed.  The deal-history upsert
+left off: a file is landed once, a row is counted once.  Aggregating jobs store each
+trigger's totals in the checkpoint folder, not in memory, and publish the full result to
+a table with an overwrite; both are idempotent if a trigger is replayed.  The deal-history upsert
 names each micro-batch in the table's ledger of merges, so a batch that is replayed after
 a failure is merged once.
 
@@ -13,7 +13,9 @@ it processes what has arrived and stops (``availableNow``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,17 +66,46 @@ def start_raw_landing(
     return run_query(files.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), once).start()
 
 
-def _publish_complete(result: DataFrame, table_path: str, checkpoint: str, once: bool, shape=None):
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        out = shape(batch) if shape else batch
-        out.write.mode("overwrite").parquet(table_path)
+def _covering(last: int, after: int = 0) -> list[int]:
+    """The stored totals that together hold the triggers from ``after`` + 1 to ``last``.
 
-    writer = (
-        result.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
-    return run_query(writer, once).start()
+    Those of trigger n hold as many triggers up to n as the highest power of two that divides n.
+    """
+    found = []
+    while last > after:
+        found.append(last)
+        last -= last & -last
+    return found
+
+
+def _publish_totals(
+    rows: DataFrame, keys: list[str], totals: dict[str, tuple[Callable, Column]], table_path: str, checkpoint: str, once: bool, shape=None
+) -> StreamingQuery:
+    """Keep the ``totals`` of all rows so far, per ``keys``, in the table at ``table_path``.
+
+    A total is a function and what it is taken of; taken of earlier totals, as sums and maxima can
+    be, it gives the total of their rows.
+    """
+    again = [function(name).alias(name) for name, (function, _) in totals.items()]
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        def stored(triggers: list[int]) -> DataFrame:
+            return batch.sparkSession.read.parquet(*(f"{checkpoint}/totals/{n}" for n in triggers))
+
+        number = batch_id + 1
+        new = batch.groupBy(*keys).agg(*[function(column).alias(name) for name, (function, column) in totals.items()])
+        if earlier := _covering(batch_id, number - (number & -number)):
+            new = new.unionByName(stored(earlier)).groupBy(*keys).agg(*again)
+        new.write.mode("overwrite").parquet(f"{checkpoint}/totals/{number}")
+        parts = _covering(number)
+        out = stored(parts) if len(parts) == 1 else stored(parts).groupBy(*keys).agg(*again)
+        (shape(out) if shape else out).write.mode("overwrite").parquet(table_path)
+
+    return run_query(rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint), once).start()
+
+
+def _activity_totals() -> dict[str, tuple[Callable, Column]]:
+    return {"activities": (F.sum, F.lit(1)), "done": (F.sum, F.col("is_done"))}
 
 
 def start_user_activity_counts(
@@ -82,10 +113,7 @@ def start_user_activity_counts(
 ) -> StreamingQuery:
     """Running activities and completed activities per user (NULL users as one row)."""
     staged = stg_activities(read_raw_stream(spark, source, "activity", files_per_trigger))
-    result = staged.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("activities"), F.sum("is_done").cast("bigint").alias("done")
-    )
-    return _publish_complete(result, table_path, checkpoint, once)
+    return _publish_totals(staged, ["user_id"], _activity_totals(), table_path, checkpoint, once)
 
 
 def start_daily_activity_windows(
@@ -93,23 +121,11 @@ def start_daily_activity_windows(
 ) -> StreamingQuery:
     """Activities per user and one-day window; late rows still land in their own day.
 
-    No watermark is set, so no window is ever closed and no late row is dropped; the
-    state holds one row per user and day.
+    No window is ever closed and no late row is dropped.
     """
     staged = stg_activities(read_raw_stream(spark, source, "activity", files_per_trigger))
-    result = staged.groupBy("user_id", F.window("activity_timestamp", "1 day")).agg(
-        F.count(F.lit(1)).alias("activities"), F.sum("is_done").cast("bigint").alias("done")
-    )
-
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            "user_id", F.col("window.start").alias("window_start"), "activities", "done"
-        )
-
-    return _publish_complete(result, table_path, checkpoint, once, shape)
-
-
-QUALITY_CHECKS = ["missing_activity_id", "missing_owner", "unknown_owner", "unknown_type"]
+    days = staged.select("user_id", F.window("activity_timestamp", "1 day")["start"].alias("window_start"), "is_done")
+    return _publish_totals(days, ["user_id", "window_start"], _activity_totals(), table_path, checkpoint, once)
 
 
 def start_activity_quality_monitor(
@@ -136,22 +152,19 @@ def start_activity_quality_monitor(
         types, F.col("label") == F.col("known_type"), "left"
     )
     staged = ~F.col("no_id")
-    counts = joined.agg(
-        F.count(F.when(F.col("no_id"), 1)).alias("missing_activity_id"),
-        F.count(F.when(staged & F.col("user_id").isNull(), 1)).alias("missing_owner"),
-        F.count(F.when(staged & F.col("user_id").isNotNull() & F.col("known_user").isNull(), 1)).alias(
-            "unknown_owner"
-        ),
-        F.count(F.when(staged & F.col("known_type").isNull(), 1)).alias("unknown_type"),
-    )
+    failures = {
+        "missing_activity_id": F.col("no_id"),
+        "missing_owner": staged & F.col("user_id").isNull(),
+        "unknown_owner": staged & F.col("user_id").isNotNull() & F.col("known_user").isNull(),
+        "unknown_type": staged & F.col("known_type").isNull(),
+    }
+    totals = {check: (F.sum, F.when(failed, 1).otherwise(0)) for check, failed in failures.items()}
 
-    def shape(batch: DataFrame) -> DataFrame:
-        pairs = ", ".join(f"'{c}', {c}" for c in QUALITY_CHECKS)
-        return batch.selectExpr(f"stack({len(QUALITY_CHECKS)}, {pairs}) as (check_name, failures)").select(
-            "check_name", F.col("failures").cast("bigint")
-        )
+    def shape(counts: DataFrame) -> DataFrame:
+        pairs = ", ".join(f"'{c}', coalesce({c}, 0)" for c in failures)
+        return counts.selectExpr(f"stack({len(failures)}, {pairs}) as (check_name, failures)")
 
-    return _publish_complete(counts, table_path, checkpoint, once, shape)
+    return _publish_totals(joined, [], totals, table_path, checkpoint, once, shape)
 
 
 def start_deal_state(
@@ -159,24 +172,21 @@ def start_deal_state(
 ) -> StreamingQuery:
     """Each deal's current full state, applying changes by change time, not arrival.
 
-    Each state column keeps the value of the latest change (in history order) that set
-    it, which is an associative merge, so a late change lands in its place.
+    Each state column keeps the value of the latest change that set it, so a late change lands in
+    its place.  The deal history orders changes of one field in the same second by value.
     """
     events = marts.deal_events(stg_deal_changes(read_raw_stream(spark, source, "deal_changes", files_per_trigger)))
     events = events.where(F.col("deal_id").isNotNull())
-    position = F.struct(*marts.deal_history_order())
+    state = {"created_at": "add_time_event", "stage_id": "stage_id_event", "owner_id": "user_id_event", "lost_reason_id": "lost_reason_id_event"}
+    latest = {
+        name: (F.max, F.when(F.col(event).isNotNull(), F.struct("valid_from", F.col(event).alias("value")))) for name, event in state.items()
+    }
 
-    def latest(col: str):
-        return F.max_by(F.col(col), F.when(F.col(col).isNotNull(), position))
+    def shape(deals: DataFrame) -> DataFrame:
+        return deals.select("deal_id", *[F.col(f"{name}.value").alias(name) for name in state], "last_change_at")
 
-    result = events.groupBy("deal_id").agg(
-        latest("add_time_event").alias("created_at"),
-        latest("stage_id_event").alias("stage_id"),
-        latest("user_id_event").alias("owner_id"),
-        latest("lost_reason_id_event").alias("lost_reason_id"),
-        F.max("valid_from").alias("last_change_at"),
-    )
-    return _publish_complete(result, table_path, checkpoint, once)
+    totals = latest | {"last_change_at": (F.max, F.col("valid_from"))}
+    return _publish_totals(events, ["deal_id"], totals, table_path, checkpoint, once, shape)
 
 
 def start_deal_history_upsert(
