@@ -25,3 +25,13 @@ def test_daily_totals_are_kept_on_disk_across_restarts(spark, scratch):
     expected = [(user, day(d), DAYS.count(d), DAYS.count(d) if user else 0) for user in (7, None) for d in set(DAYS)]
     assert spark_rows(spark.read.parquet(f"{scratch}/out").select("user_id", "window_start", "activities", "done")) == rows_of_records(expected)
     assert not os.path.exists(f"{scratch}/checkpoint/state")
+
+
+def test_deal_state_takes_late_changes_in_their_place(spark, scratch):
+    changes = [("3", "stage_id", "4"), ("1", "stage_id", "2"), ("2", "user_id", "8"), ("3", "stage_id", "3"), ("1", "title", "x")]
+    for day, key, value in changes:
+        deliver(spark, f"{scratch}/in", "deal_changes", [("1", f"2025-01-0{day}T00:00:00", key, value)])
+    for _ in range(2):
+        streams.start_deal_state(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint", files_per_trigger=2).awaitTermination()
+    found = spark.read.parquet(f"{scratch}/out").select("deal_id", "created_at", "stage_id", "owner_id", "lost_reason_id", "last_change_at")
+    assert spark_rows(found) == rows_of_records([(1, None, 4, 8, None, dt.datetime(2025, 1, 3))])
