@@ -35,3 +35,15 @@ def test_deal_state_takes_late_changes_in_their_place(spark, scratch):
         streams.start_deal_state(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint", files_per_trigger=2).awaitTermination()
     found = spark.read.parquet(f"{scratch}/out").select("deal_id", "created_at", "stage_id", "owner_id", "lost_reason_id", "last_change_at")
     assert spark_rows(found) == rows_of_records([(1, None, 4, 8, None, dt.datetime(2025, 1, 3))])
+
+
+def test_a_check_without_failures_shows_zero(spark, scratch):
+    users, types = spark.sql("select 7L user_id"), spark.sql("select 'call' activity_type_key")
+    for owner in ("7", "8", None, "8"):
+        deliver(spark, f"{scratch}/in", "activity", [("1", " Call", owner, "1", "True", "2025-01-01")])
+    for _ in range(2):
+        streams.start_activity_quality_monitor(
+            spark, f"{scratch}/in", users, types, f"{scratch}/out", f"{scratch}/checkpoint", files_per_trigger=1
+        ).awaitTermination()
+    found = {r["check_name"]: r["failures"] for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert found == {"missing_activity_id": 0, "missing_owner": 1, "unknown_owner": 2, "unknown_type": 0}
