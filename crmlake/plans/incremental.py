@@ -26,10 +26,12 @@ from crmlake.operators.running import (
 from crmlake.operators.temporal import scd2
 from crmlake.plans import marts
 from crmlake.plans.staging import stg_deal_changes, stg_users
-from crmlake.session import new_run_dir, path_exists
+from crmlake.session import new_run_dir, path_exists, write_table
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
+# Merges write each touched bucket twice, so its size counts more than the time to pack it.
+COMPRESSION = "zstd"
 
 
 def bucket_of(key: str, buckets: int) -> F.Column:
@@ -37,8 +39,13 @@ def bucket_of(key: str, buckets: int) -> F.Column:
 
 
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store ``df`` partitioned by the hash bucket of ``key`` (replacing ``path``)."""
-    df.withColumn(BUCKET, bucket_of(key, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    """Store ``df`` partitioned by the hash bucket of ``key`` (replacing ``path``).
+
+    Tasks get the rows of a few buckets each, and share a large one, so there are few files and
+    none sorts more than its share.
+    """
+    rows = df.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", F.col(BUCKET))
+    rows.write.mode("overwrite").option("compression", COMPRESSION).partitionBy(BUCKET).parquet(path)
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +62,7 @@ def _note_merge(spark: SparkSession, path: str, merge_id: str, copy: str, state:
 
 def _overwrite_buckets(spark: SparkSession, path: str, merge_id: str, copy: str) -> None:
     writer = spark.read.parquet(copy).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(BUCKET).parquet(path)
+    writer.option("compression", COMPRESSION).partitionBy(BUCKET).parquet(path)
     _note_merge(spark, path, merge_id, copy, "done")
 
 
@@ -82,9 +89,7 @@ def is_merged(spark: SparkSession, path: str, batch: str) -> bool:
 def _replace_buckets(spark: SparkSession, path: str, rows: DataFrame, key: str, buckets: int, batch: str | None) -> None:
     """Rewrite the buckets of ``rows`` in the table at ``path``; other buckets stay."""
     staged_path = new_run_dir(spark, "bucket_merge")
-    rows.withColumn(BUCKET, bucket_of(key, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(
-        staged_path
-    )
+    write_bucketed(rows, staged_path, key, buckets)
     merge_id = batch or staged_path.rsplit("/", 1)[-1]
     _note_merge(spark, path, merge_id, staged_path, "ready")
     _overwrite_buckets(spark, path, merge_id, staged_path)
@@ -99,16 +104,21 @@ def merge_keys(
     buckets: int,
     schema=None,
     batch: str | None = None,
+    *,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Replace the rows of all keys in ``new_rows`` by what ``rebuild(stored rows, new rows)`` gives.
 
     A key must keep a row, as a bucket without any isn't replaced.  A ``batch`` with a name that
-    was merged before changes nothing.
+    was merged before changes nothing.  ``new_rows`` are used several times, so they are stored
+    first unless they ``is_stored`` already.
     """
     finish_interrupted_merge(spark, path)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     if batch is not None and is_merged(spark, path, batch):
         return reader.parquet(path).drop(BUCKET)
+    if not is_stored:
+        new_rows = write_table(new_rows, new_run_dir(spark, "merge_batch"))
     stored = reader.parquet(path)
     touched_keys = new_rows.select(key).distinct()
     touched_buckets = touched_keys.select(bucket_of(key, buckets).alias(BUCKET)).distinct()
@@ -202,7 +212,10 @@ def fact_activity_state(
     )
 
 
-def _recount(rows: DataFrame, threshold: int) -> DataFrame:
+COUNT_COLUMNS = ["user_total_activity_count", "user_done_activity_count"]
+
+
+def _recount(base: DataFrame, columns: list[str], threshold: int) -> DataFrame:
     order = [
         F.col("activity_timestamp"),
         F.col("activity_id"),
@@ -214,7 +227,6 @@ def _recount(rows: DataFrame, threshold: int) -> DataFrame:
         F.col("user_snapshot_sk"),
         F.col("deal_snapshot_sk"),
     ]
-    base = rows.drop("user_total_activity_count", "user_done_activity_count")
     out = ordered_scan(
         base,
         ["user_id"],
@@ -231,7 +243,7 @@ def _recount(rows: DataFrame, threshold: int) -> DataFrame:
             "user_total_activity_count": F.col("user_total_activity_count").cast("bigint"),
             "user_done_activity_count": F.col("user_done_activity_count").cast("bigint"),
         }
-    ).select(*rows.columns)
+    ).select(*columns)
 
 
 def add_activities(
@@ -249,7 +261,10 @@ def add_activities(
     arrivals raise the counts of the rows after them.
     """
 
+    # Without the counts that the new rows have among themselves, Spark doesn't work these out.
+    uncounted = new_state_rows.drop(*COUNT_COLUMNS)
+
     def rebuild(old: DataFrame, new: DataFrame) -> DataFrame:
-        return _recount(old.select(*new.columns).unionByName(new), threshold)
+        return _recount(old.select(*new.columns).unionByName(new), new_state_rows.columns, threshold)
 
-    return merge_keys(spark, path, new_state_rows, "user_id", rebuild, buckets, batch=batch)
+    return merge_keys(spark, path, uncounted, "user_id", rebuild, buckets, batch=batch)

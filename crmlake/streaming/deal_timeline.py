@@ -136,7 +136,7 @@ def start_deal_results(
             events = known.join(touched, F.col("deal_id") == F.col("_k"), "left_semi")
             return _with_every_deal(derive(events), new)
 
-        incremental.merge_keys(spark, table_path, arrived, "deal_id", rebuild, buckets, schema, batch)
+        incremental.merge_keys(spark, table_path, arrived, "deal_id", rebuild, buckets, schema, batch, is_stored=True)
 
     return run_query(arriving.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint), once).start()
 

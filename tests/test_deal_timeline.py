@@ -99,9 +99,9 @@ def test_arriving_rows_are_parsed_once(spark, scratch, monkeypatch):
         part.coalesce(1).write.parquet(f"{scratch}/{name}")
     read, merge = [], incremental.merge_keys
 
-    def noted(session, path, new_rows, *rest):
+    def noted(session, path, new_rows, *rest, **options):
         read.extend(new_rows.inputFiles())
-        return merge(session, path, new_rows, *rest)
+        return merge(session, path, new_rows, *rest, **options)
 
     monkeypatch.setattr(incremental, "merge_keys", noted)
     deal_timeline.start_deal_results(
