@@ -191,3 +191,12 @@ def test_types_of_activity_before_closing(spark):
     rows = [(1, "call", 1, day(2)), (1, "call", 1, day(3)), (2, "call", 1, day(9)), (2, None, 1, day(1)), (1, "mail", 0, day(1)), (3, "mail", 1, day(1))]
     done = spark.createDataFrame(rows, "deal_id long, activity_type_label string, is_done int, activity_timestamp timestamp_ntz")
     assert {tuple(r) for r in reports.activity_type_win_rates(outcomes, done).collect()} == {("call", 1, 1, 1.0, 1, 0, 0.0), (None, 1, 0, 0.0, 1, 1, 1.0)}
+
+
+def test_a_merge_writes_few_files(spark, scratch):
+    """However many tasks merge, each bucket gets one file while it is small."""
+    rows = [(str(deal), f"2025-01-{day:02d}T00:00:00", "stage_id", "1") for deal in range(40) for day in (1, 2, 3)]
+    path = f"{scratch}/history"
+    incremental.write_bucketed(marts.dim_deal_history(staging.stg_deal_changes(changes(spark, rows[::2]).repartition(8))), path, "deal_id", 4)
+    merged = incremental.merge_deal_history(spark, path, changes(spark, rows[1::2]).repartition(8), buckets=4)
+    assert merged.count() == len(rows) and len(merged.inputFiles()) == 4
