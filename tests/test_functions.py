@@ -93,3 +93,9 @@ def test_json_options(spark):
         ],
         key=repr,
     )
+
+
+def test_an_offset_counts_after_a_long_fraction_too(spark):
+    texts = ["2025-01-02T03:04:05." + "1" * 30 + "+02:00", "2025-01-02T03:04:05-00:30", "2025-01-02T03:04:05.123456", "not a time at all-ab:cd"]
+    got = [r.p for r in spark.createDataFrame([(t,) for t in texts], "s string").select(parse_timestamp("s").alias("p")).collect()]
+    assert [p and p.strftime("%H:%M:%S") for p in got] == ["01:04:05", "03:34:05", "03:04:05", None]
