@@ -1,11 +1,11 @@
 """Incremental maintenance of the type-2 dimensions and the activity fact.
 
 Stored tables are Parquet partitioned by a hash bucket of their entity key.  A batch
-touches only some keys; those keys' versions (or activities) are re-derived from the
-stored rows plus the batch, and only the buckets holding them are rewritten with
-dynamic partition overwrite.  Buckets without a touched key are never read back or
-rewritten, and a re-derived key gets exactly the rows a full rebuild would give, since
-version order, intervals and keys depend only on that key's rows.
+touches only some buckets; the versions (or activities) in these are re-derived from the
+stored rows plus the batch and rewritten with dynamic partition overwrite.  Buckets
+without a touched key are never read back or rewritten, and a re-derived key gets exactly
+the rows a full rebuild would give, since version order, intervals and keys depend only on
+that key's rows.
 
 Beside each table lies a ledger of its merges.  A merge that stopped while it replaced
 buckets is finished by the next one, and a batch that has a name is merged only once,
@@ -26,12 +26,10 @@ from crmlake.operators.running import (
 from crmlake.operators.temporal import scd2
 from crmlake.plans import marts
 from crmlake.plans.staging import stg_deal_changes, stg_users
-from crmlake.session import new_run_dir, path_exists, write_table
+from crmlake.session import COMPRESSION, new_run_dir, path_exists, write_table
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
-# Merges write each touched bucket twice, so its size counts more than the time to pack it.
-COMPRESSION = "zstd"
 
 
 def bucket_of(key: str, buckets: int) -> F.Column:
@@ -107,8 +105,10 @@ def merge_keys(
     *,
     is_stored: bool = False,
 ) -> DataFrame:
-    """Replace the rows of all keys in ``new_rows`` by what ``rebuild(stored rows, new rows)`` gives.
+    """Replace the buckets of all keys in ``new_rows`` by what ``rebuild(stored rows, new rows)`` gives.
 
+    These buckets are written again as a whole, so ``rebuild`` gets all their rows: one pass over
+    them costs less than parting the keys of ``new_rows`` from the others.
     A key must keep a row, as a bucket without any isn't replaced.  A ``batch`` with a name that
     was merged before changes nothing.  ``new_rows`` are used several times, so they are stored
     first unless they ``is_stored`` already.
@@ -120,19 +120,11 @@ def merge_keys(
     if not is_stored:
         new_rows = write_table(new_rows, new_run_dir(spark, "merge_batch"))
     stored = reader.parquet(path)
-    touched_keys = new_rows.select(key).distinct()
-    touched_buckets = touched_keys.select(bucket_of(key, buckets).alias(BUCKET)).distinct()
-    in_touched = stored.join(F.broadcast(touched_buckets), BUCKET, "left_semi")
-    is_touched = in_touched.join(
-        touched_keys.withColumnRenamed(key, "_k"), F.col(key).eqNullSafe(F.col("_k")), "left_semi"
-    ).drop(BUCKET)
-    kept = in_touched.join(
-        touched_keys.withColumnRenamed(key, "_k"), F.col(key).eqNullSafe(F.col("_k")), "left_anti"
-    ).drop(BUCKET)
-    rebuilt = rebuild(is_touched, new_rows)
-    if not touched_keys.take(1):
-        return reader.parquet(path).drop(BUCKET)
-    _replace_buckets(spark, path, kept.unionByName(rebuilt), key, buckets, batch)
+    touched = [r[BUCKET] for r in new_rows.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()]
+    if not touched:
+        return stored.drop(BUCKET)
+    rebuilt = rebuild(stored.where(F.col(BUCKET).isin(touched)).drop(BUCKET), new_rows)
+    _replace_buckets(spark, path, rebuilt, key, buckets, batch)
     return read_bucketed(spark, path)
 
 

@@ -200,3 +200,19 @@ def test_a_merge_writes_few_files(spark, scratch):
     incremental.write_bucketed(marts.dim_deal_history(staging.stg_deal_changes(changes(spark, rows[::2]).repartition(8))), path, "deal_id", 4)
     merged = incremental.merge_deal_history(spark, path, changes(spark, rows[1::2]).repartition(8), buckets=4)
     assert merged.count() == len(rows) and len(merged.inputFiles()) == 4
+
+
+def test_a_merge_passes_once_over_the_touched_buckets(spark, scratch, monkeypatch):
+    """No join parts the keys of the batch from the other keys of their buckets."""
+    plans, replace = [], incremental._replace_buckets
+
+    def seen(session, path, rows, *more):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        replace(session, path, rows, *more)
+
+    monkeypatch.setattr(incremental, "_replace_buckets", seen)
+    incremental.write_bucketed(marts.dim_deal_history(staging.stg_deal_changes(changes(spark, EARLIER))), f"{scratch}/history", "deal_id", 1)
+    merged = incremental.merge_deal_history(spark, f"{scratch}/history", changes(spark, LATER), buckets=1)
+    rebuilt = marts.dim_deal_history(staging.stg_deal_changes(changes(spark, EARLIER + LATER)))
+    assert spark_rows(merged.select(rebuilt.columns)) == spark_rows(rebuilt)
+    assert len(plans) == 1 and "Join" not in plans[0]
