@@ -133,7 +133,9 @@ def monthly_deal_history(history: DataFrame) -> DataFrame:
 
 def monthly_fact_activities(stg_activities: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The activity fact by the month of the activity."""
-    fact = marts.fact_activities(stg_activities, dims["dim_users"], dims["dim_deal_history"], dims["dim_activity_types"])
+    fact = marts.fact_activities(
+        stg_activities, dims["dim_users"], dims["dim_deal_history"], dims["dim_activity_types"], in_user_ranges=True
+    )
     return fact.select(*marts.FACT_ACTIVITY_COLUMNS, month_of("activity_timestamp").alias(MONTH))
 
 
@@ -180,7 +182,7 @@ def build_warehouse(
     parts = {t: [(None, f"{raw_root}/{t}")] for t in EXPORTS}
 
     def store_monthly(name: str, rows: DataFrame) -> DataFrame:
-        parts[name] = write_months(rows, f"{run_dir}/{name}", MONTHLY_ORDER[name])
+        parts[name] = write_months(rows, f"{run_dir}/{name}", MONTHLY_ORDER[name], is_grouped=True)
         return read_parts(spark, parts[name])
 
     stored = Warehouse(spark, raw_root, run_dir, stored=staged)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmlake.session import path_exists
+from crmlake.session import COMPRESSION, path_exists
 
 MONTH = "month"
 PARTS_SCHEMA = "table_name string, month string, path string"
@@ -24,12 +24,15 @@ def month_of(time: str) -> Column:
     return F.coalesce(F.substring(F.col(time).cast("string"), 1, 7), F.lit("open"))
 
 
-def write_months(df: DataFrame, path: str, order: list[str]) -> list[tuple[str | None, str]]:
+def write_months(df: DataFrame, path: str, order: list[str], *, is_grouped: bool = False) -> list[tuple[str | None, str]]:
     """Write ``df`` split by its column ``month``, each month in ``order``; the parts written.
 
-    The sort is a range partitioning, so a large month is spread over several tasks.
+    The sort is a range partitioning, so a large month is spread over several tasks.  Where
+    ``df`` ``is_grouped``, its tasks already hold all rows of a key, and each sorts its own
+    without another shuffle.
     """
-    df.orderBy(MONTH, *order).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    rows = df.sortWithinPartitions(MONTH, *order) if is_grouped else df.orderBy(MONTH, *order)
+    rows.write.mode("overwrite").partitionBy(MONTH).parquet(path, compression=COMPRESSION)
     months = df.sparkSession.read.parquet(path).select(_month_of_file().alias(MONTH)).distinct().collect()
     return sorted((r[MONTH], f"{path}/{MONTH}={r[MONTH]}") for r in months)
 

@@ -77,3 +77,14 @@ def test_an_update_equals_a_full_refresh_and_keeps_closed_months(spark, tmp_path
     # The second user's new version only changes the months in which that user got a deal or did something.
     kept = {table: {month for month, path in parts[table] if (month, path) in first[table]} for table in refresh.MONTHLY_ORDER}
     assert kept == {"dim_deal_history": {"2025-01", "2025-02", "2025-03"}, "fact_activities": {"2025-01", "2025-02"}, "fact_deals": {"2025-01", "2025-03"}}
+
+
+def test_a_month_is_a_few_small_files_in_order(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    refresh.build_warehouse(spark, export(tmp_path / "exports", TABLES), root)
+    for table, order in refresh.MONTHLY_ORDER.items():
+        files = refresh.read_mart(spark, root, table).inputFiles()
+        assert all(file.endswith(".zstd.parquet") for file in files)
+        for file in files:
+            found = [tuple(r) for r in spark.read.parquet(file).select(order).collect()]
+            assert found == sorted(found)
