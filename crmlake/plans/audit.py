@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.operators.lookup import lookup_join
@@ -56,21 +56,30 @@ def readable_audit_log(
     return scanned.select("deal_id", F.col("change_time").alias("changed_at"), "field_name", old_value, "new_value")
 
 
+def one_text(columns: list[str]) -> Column:
+    """Text columns as one text, equal only if all are: their lengths (- for NULL), then their values.
+
+    A shuffle moves one text in less space than several short ones.
+    """
+    lengths = F.concat_ws(",", *[F.coalesce(F.octet_length(c).cast("string"), F.lit("-")) for c in columns])
+    return F.concat(lengths, F.lit(":"), *[F.coalesce(F.col(c), F.lit("")) for c in columns])
+
+
 def table_changes(loaded: DataFrame, new: DataFrame, table: str) -> DataFrame:
     """One row: how many rows and ids of a raw table ``new`` adds, removes and changes.
 
     Rows are compared as a whole and repeats count.  Ids are the values of the first column.
     """
     columns = RAW_COLUMNS[table]
-    sides = as_raw(loaded, table).withColumn("more", F.lit(-1)).unionByName(as_raw(new, table).withColumn("more", F.lit(1)))
-    rows = sides.groupBy(*columns).agg(
-        F.sum("more").alias("more"), F.max(F.col("more") < 0).alias("was"), F.max(F.col("more") > 0).alias("now")
+    sides = as_raw(loaded, table).withColumn("is_new", F.lit(0)).unionByName(as_raw(new, table).withColumn("is_new", F.lit(1)))
+    rows = sides.groupBy(F.col(columns[0]).alias("id"), one_text(columns[1:]).alias("rest")).agg(
+        F.sum("is_new").alias("now"), F.sum(1 - F.col("is_new")).alias("was")
     )
-    ids = rows.groupBy(F.col(columns[0]).alias("id")).agg(
-        F.sum(F.greatest("more", F.lit(0))).alias("added"),
-        F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("removed"),
-        F.max("was").alias("was"),
-        F.max("now").alias("now"),
+    ids = rows.groupBy("id").agg(
+        F.sum(F.greatest(F.col("now") - F.col("was"), F.lit(0))).alias("added"),
+        F.sum(F.greatest(F.col("was") - F.col("now"), F.lit(0))).alias("removed"),
+        F.max(F.col("was") > 0).alias("was"),
+        F.max(F.col("now") > 0).alias("now"),
     )
     known, differs = F.col("id").isNotNull(), F.col("added") + F.col("removed") > 0
     found = ids.agg(

@@ -90,3 +90,9 @@ def test_chance_to_win_follows_the_moves(spark):
     outcomes = spark.createDataFrame([(d, o, stages[-1]) for d, (stages, o) in paths.items()], "deal_id long, outcome string, stage_id int")
     found = {(r["stage_id"], r["observed_moves"], round(r["win_probability"], 9)) for r in models.stage_win_probability(history, outcomes).collect()}
     assert found == {(1, 4, 0.375), (2, 2, 0.5)}
+
+
+def test_texts_joined_for_comparison_stay_distinct(spark):
+    pairs = [("ab", ""), ("a", "b"), (None, "ab"), ("", "ab"), ("ab", None), ("1,2:", "x"), ("1", ",2:x"), (None, None), ("-", None)]
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    assert rows.select(audit.one_text(["a", "b"])).distinct().count() == len(pairs)
