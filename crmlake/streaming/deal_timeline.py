@@ -129,12 +129,14 @@ def start_deal_results(
         # Read back from the log, the arriving rows are parsed once however often they are used.
         arrived = log.where(F.col("batch") == name)
 
-        def rebuild(_old: DataFrame, new: DataFrame) -> DataFrame:
+        def rebuild(old: DataFrame, new: DataFrame) -> DataFrame:
             touched = new.select(F.col("deal_id").alias("_k")).distinct()
             touched_parts = new.select(incremental.BUCKET).distinct()
             known = log.join(F.broadcast(touched_parts), incremental.BUCKET, "left_semi").drop(incremental.BUCKET, "batch")
             events = known.join(touched, F.col("deal_id") == F.col("_k"), "left_semi")
-            return _with_every_deal(derive(events), new)
+            # Other deals of the same buckets keep their results.
+            others = old.join(touched, F.col("deal_id") == F.col("_k"), "left_anti")
+            return others.unionByName(_with_every_deal(derive(events), new))
 
         incremental.merge_keys(spark, table_path, arrived, "deal_id", rebuild, buckets, schema, batch, is_stored=True)
 
